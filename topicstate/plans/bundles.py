@@ -17,6 +17,7 @@ from topicstate.operators import weights as W
 from topicstate.operators.ordering import dense_index
 from topicstate.operators.sizing import broadcast_bounded
 from topicstate.operators.topics import check_limit, entropy, rank_by_weight, top_ranked, top_tokens
+from topicstate.sources.state_sql import with_file_state
 from topicstate.sources.warehouse import StateWarehouse
 
 DOC_TOPIC = ("document_id", "topic_id")
@@ -290,3 +291,201 @@ def topic_coherence_npmi(wh: StateWarehouse, n_words: int = 10) -> DataFrame:
     topics = averaged_topic_token_weights(wh).select("bundle_id", "topic_id").distinct()
     return (topics.join(per_topic, ["bundle_id", "topic_id"], "left")
             .select("bundle_id", "topic_id", "coherence", F.coalesce("pairs", F.lit(0)).alias("pairs")))
+
+
+# -- reference statements (DuckDB) over the same tables ---------------------
+
+
+def _counts_cte(a: str, a_name: str, b: str, b_name: str) -> str:
+    return f"""
+, counts AS (
+  SELECT file_id, {a} AS {a_name}, {b} AS {b_name}, count(*) AS n FROM file_state
+  WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL
+), pc AS (
+  SELECT p.bundle_id, p.position, c.* FROM counts c JOIN positions p USING (file_id)
+)"""
+
+
+def _averaged_ctes(a: str, a_name: str, b: str, b_name: str) -> str:
+    return _counts_cte(a, a_name, b, b_name) + f"""
+, pw AS (
+  SELECT bundle_id, position, {a_name}, {b_name},
+         n / sum(n) OVER (PARTITION BY bundle_id, position, {a_name}) AS weight
+  FROM pc
+), present AS (
+  SELECT bundle_id, {a_name}, count(DISTINCT position) AS m FROM pw GROUP BY ALL
+), averaged AS (
+  SELECT bundle_id, {a_name}, {b_name},
+         list_reduce(list(weight ORDER BY position), lambda x, y: x + y) / any_value(m) AS weight
+  FROM pw JOIN present USING (bundle_id, {a_name}) GROUP BY bundle_id, {a_name}, {b_name}
+)"""
+
+
+def _pooled_ctes(a_name: str, b_name: str) -> str:
+    return f"""
+, pooled AS (
+  SELECT bundle_id, {a_name}, {b_name},
+         sum(n) / sum(sum(n)) OVER (PARTITION BY bundle_id, {a_name}) AS weight
+  FROM pc GROUP BY bundle_id, {a_name}, {b_name}
+)"""
+
+
+def _mean_ctes(a_name: str, b_name: str) -> str:
+    return f"""
+, sizes AS (SELECT bundle_id, count(*) AS S FROM positions GROUP BY ALL)
+, mean AS (
+  SELECT bundle_id, {a_name}, {b_name}, sum(n) / any_value(S) AS n_z
+  FROM pc JOIN sizes USING (bundle_id) GROUP BY bundle_id, {a_name}, {b_name}
+)"""
+
+
+DOC_TOPIC_SQL_ARGS = ("doc", "document_id", "topic", "topic_id")
+TOPIC_TOKEN_SQL_ARGS = ("topic", "topic_id", "typeindex", "token_id")
+
+AVERAGED_DOCUMENT_TOPIC_WEIGHTS_SQL = with_file_state(
+    _averaged_ctes(*DOC_TOPIC_SQL_ARGS) + " SELECT * FROM averaged")
+AVERAGED_TOPIC_TOKEN_WEIGHTS_SQL = with_file_state(
+    _averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + " SELECT * FROM averaged")
+POOLED_DOCUMENT_TOPIC_WEIGHTS_SQL = with_file_state(
+    _counts_cte(*DOC_TOPIC_SQL_ARGS) + _pooled_ctes("document_id", "topic_id") + " SELECT * FROM pooled")
+POOLED_TOPIC_TOKEN_WEIGHTS_SQL = with_file_state(
+    _counts_cte(*TOPIC_TOKEN_SQL_ARGS) + _pooled_ctes("topic_id", "token_id") + " SELECT * FROM pooled")
+MEAN_DOCUMENT_TOPIC_COUNTS_SQL = with_file_state(
+    _counts_cte(*DOC_TOPIC_SQL_ARGS) + _mean_ctes("document_id", "topic_id") + " SELECT * FROM mean")
+MEAN_TOPIC_TOKEN_COUNTS_SQL = with_file_state(
+    _counts_cte(*TOPIC_TOKEN_SQL_ARGS) + _mean_ctes("topic_id", "token_id") + " SELECT * FROM mean")
+
+BUNDLE_STATE_SQL = with_file_state("""
+SELECT bundle_id, position::INTEGER AS snapshot, file_id, line_no, doc AS document_id, typeindex AS token_id,
+       type AS token, topic AS topic_id
+FROM bundle_state""")
+
+DICTIONARY_CTES = """
+, dictionary AS (
+  SELECT bundle_id, typeindex AS token_id,
+         arg_min(type, (position, line_no)) FILTER (WHERE type IS NOT NULL) AS token, 0::INTEGER AS dfs
+  FROM bundle_state WHERE typeindex IS NOT NULL GROUP BY bundle_id, typeindex
+)"""
+BUNDLE_DICTIONARY_SQL = with_file_state(DICTIONARY_CTES + " SELECT * FROM dictionary")
+
+TOP_TOKENS_PER_TOPIC_SQL = with_file_state(_averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + DICTIONARY_CTES + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bundle_id, topic_id ORDER BY weight DESC, token_id) AS r
+  FROM averaged
+)
+SELECT bundle_id, topic_id, string_agg(coalesce(token, ''), ' ' ORDER BY r) AS tokens, 0.0::DOUBLE AS alpha
+FROM ranked LEFT JOIN dictionary USING (bundle_id, token_id) WHERE r <= 500 GROUP BY bundle_id, topic_id""")
+
+PRUNED_AVERAGED_TOPIC_TOKEN_WEIGHTS_SQL = with_file_state(_averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + """
+SELECT bundle_id, topic_id, token_id, weight,
+       sum(weight) OVER (PARTITION BY bundle_id, topic_id) AS kept_share
+FROM averaged WHERE weight >= 0.001""")
+
+INDEXED_WEIGHT_EXPORT_SQL = with_file_state(_averaged_ctes(*DOC_TOPIC_SQL_ARGS) + """
+SELECT bundle_id, row_number() OVER (PARTITION BY bundle_id ORDER BY document_id, topic_id) - 1 AS row_index,
+       document_id, topic_id, weight
+FROM averaged""")
+
+MERGE_METHOD_COMPARISON_SQL = with_file_state(
+    _averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + _pooled_ctes("topic_id", "token_id")
+    + _mean_ctes("topic_id", "token_id") + """
+SELECT a.bundle_id, a.topic_id, a.token_id, a.weight AS averaged, p.weight AS pooled, m.n_z,
+       a.weight - p.weight AS difference
+FROM averaged a JOIN pooled p USING (bundle_id, topic_id, token_id) JOIN mean m USING (bundle_id, topic_id, token_id)""")
+
+TOPIC_PREVALENCE_SQL = with_file_state(_averaged_ctes(*DOC_TOPIC_SQL_ARGS) + """
+SELECT bundle_id, topic_id,
+       sum(weight) / any_value(d.docs) AS prevalence, count(*) AS documents
+FROM averaged JOIN (SELECT bundle_id, count(DISTINCT document_id) AS docs FROM averaged GROUP BY ALL) d
+  USING (bundle_id)
+GROUP BY bundle_id, topic_id""")
+
+DOMINANT_TOPIC_PER_DOCUMENT_SQL = with_file_state(_averaged_ctes(*DOC_TOPIC_SQL_ARGS) + """
+, r AS (
+  SELECT *, row_number() OVER (PARTITION BY bundle_id, document_id ORDER BY weight DESC, topic_id) AS k
+  FROM averaged
+)
+SELECT bundle_id, document_id, any_value(topic_id) FILTER (WHERE k = 1) AS topic_id,
+       any_value(weight) FILTER (WHERE k = 1) AS weight,
+       coalesce(any_value(weight) FILTER (WHERE k = 2), 0.0) AS runner_up_weight
+FROM r GROUP BY bundle_id, document_id""")
+
+TOP_DOCUMENTS_PER_TOPIC_SQL = with_file_state(_averaged_ctes(*DOC_TOPIC_SQL_ARGS) + """
+SELECT * FROM (
+  SELECT bundle_id, topic_id,
+         row_number() OVER (PARTITION BY bundle_id, topic_id ORDER BY weight DESC, document_id)::INTEGER AS rank,
+         document_id, weight
+  FROM averaged
+) WHERE rank <= 20""")
+
+TOPIC_WORD_ENTROPY_SQL = with_file_state(_averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + """
+SELECT bundle_id, topic_id, -sum(weight * ln(weight)) AS entropy, count(*) AS tokens
+FROM averaged GROUP BY ALL""")
+
+DOCUMENT_TOPIC_ENTROPY_SQL = with_file_state(_averaged_ctes(*DOC_TOPIC_SQL_ARGS) + """
+SELECT bundle_id, document_id, -sum(weight * ln(weight)) AS entropy, count(*) AS topics
+FROM averaged GROUP BY ALL""")
+
+TOPIC_TOKEN_RELEVANCE_SQL = with_file_state(_averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + DICTIONARY_CTES + """
+, p AS (
+  SELECT bundle_id, token_id, sum(n) / sum(sum(n)) OVER (PARTITION BY bundle_id) AS p FROM pc
+  GROUP BY bundle_id, token_id
+), scored AS (
+  SELECT bundle_id, topic_id, token_id, 0.6 * ln(weight) + 0.4 * ln(weight / p) AS relevance
+  FROM averaged JOIN p USING (bundle_id, token_id)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bundle_id, topic_id ORDER BY relevance DESC, token_id)::INTEGER AS rank
+  FROM scored
+)
+SELECT bundle_id, topic_id, rank, token_id, token, relevance
+FROM ranked LEFT JOIN dictionary USING (bundle_id, token_id) WHERE rank <= 30""")
+
+STOPWORD_CANDIDATES_SQL = with_file_state(_averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bundle_id, topic_id ORDER BY weight DESC, token_id) AS r FROM averaged
+), topics AS (SELECT bundle_id, count(DISTINCT topic_id) AS k FROM averaged GROUP BY ALL)
+SELECT * FROM (
+  SELECT bundle_id, token_id, count(*) AS topics, count(*) / any_value(k) AS topic_share
+  FROM ranked JOIN topics USING (bundle_id) WHERE r <= 50 GROUP BY bundle_id, token_id
+) WHERE topic_share >= 0.5""")
+
+TOPIC_TOP_WORD_OVERLAP_SQL = with_file_state(_averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bundle_id, topic_id ORDER BY weight DESC, token_id) AS r FROM averaged
+), sets AS (
+  SELECT bundle_id, topic_id, list(token_id) FILTER (WHERE r <= 20) AS s FROM ranked GROUP BY ALL
+)
+SELECT a.bundle_id, a.topic_id AS topic_a, b.topic_id AS topic_b,
+       len(list_intersect(a.s, b.s))::INTEGER AS shared,
+       CASE WHEN len(list_distinct(list_concat(a.s, b.s))) = 0 THEN 0.0
+            ELSE len(list_intersect(a.s, b.s)) / len(list_distinct(list_concat(a.s, b.s))) END AS jaccard
+FROM sets a JOIN sets b ON a.bundle_id = b.bundle_id AND a.topic_id < b.topic_id""")
+
+TOPIC_COHERENCE_NPMI_SQL = with_file_state(_averaged_ctes(*TOPIC_TOKEN_SQL_ARGS) + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bundle_id, topic_id ORDER BY weight DESC, token_id) AS r FROM averaged
+), top AS (SELECT bundle_id, topic_id, token_id FROM ranked WHERE r <= 10),
+docs AS (
+  SELECT DISTINCT bundle_id, doc AS document_id, typeindex AS token_id FROM bundle_state
+  WHERE doc IS NOT NULL AND typeindex IS NOT NULL
+), n AS (
+  SELECT bundle_id, count(DISTINCT doc) AS N FROM bundle_state WHERE doc IS NOT NULL GROUP BY ALL
+), d1 AS (SELECT bundle_id, token_id, count(*) AS d FROM docs GROUP BY ALL),
+pairs AS (
+  SELECT a.bundle_id, a.topic_id, a.token_id AS i, b.token_id AS j
+  FROM top a JOIN top b ON a.bundle_id = b.bundle_id AND a.topic_id = b.topic_id AND a.token_id < b.token_id
+), d2 AS (
+  SELECT p.bundle_id, p.topic_id, p.i, p.j,
+         (SELECT count(*) FROM docs x JOIN docs y ON x.bundle_id = y.bundle_id AND x.document_id = y.document_id
+          WHERE x.bundle_id = p.bundle_id AND x.token_id = p.i AND y.token_id = p.j) AS dij
+  FROM pairs p
+), scored AS (
+  SELECT d2.bundle_id, d2.topic_id,
+         CASE WHEN dij = 0 THEN -1.0 WHEN dij = n.N THEN 1.0
+              ELSE ln((dij / n.N) / ((di.d / n.N) * (dj.d / n.N))) / -ln(dij / n.N) END AS npmi
+  FROM d2 JOIN n USING (bundle_id)
+  JOIN d1 di ON di.bundle_id = d2.bundle_id AND di.token_id = d2.i
+  JOIN d1 dj ON dj.bundle_id = d2.bundle_id AND dj.token_id = d2.j
+), topics AS (SELECT DISTINCT bundle_id, topic_id FROM averaged)
+SELECT t.bundle_id, t.topic_id, avg(s.npmi) AS coherence, count(s.npmi)::INTEGER AS pairs
+FROM topics t LEFT JOIN scored s USING (bundle_id, topic_id) GROUP BY t.bundle_id, t.topic_id""")
