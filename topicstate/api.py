@@ -12,7 +12,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import bundles, files, lines
+from topicstate.plans import bundles, files, lines, runs
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -74,3 +74,15 @@ topic_token_relevance = _on_folder(bundles.topic_token_relevance)
 stopword_candidates = _on_folder(bundles.stopword_candidates)
 topic_top_word_overlap = _on_folder(bundles.topic_top_word_overlap)
 topic_coherence_npmi = _on_folder(bundles.topic_coherence_npmi)
+
+# sampler runs
+run_summary = _on_folder(runs.run_summary)
+run_document_coverage = _on_folder(runs.run_document_coverage)
+run_position_mismatches = _on_folder(runs.run_position_mismatches)
+topic_assignment_churn = _on_folder(runs.topic_assignment_churn)
+snapshot_weight_drift = _on_folder(runs.snapshot_weight_drift)
+snapshot_log_likelihood = _on_folder(runs.snapshot_log_likelihood)
+late_loaded_rows = _on_folder(runs.late_loaded_rows)
+topic_similarity_across_files = _on_folder(runs.topic_similarity_across_files)
+topic_correlation = _on_folder(runs.topic_correlation)
+topic_alignment_across_runs = _on_folder(runs.topic_alignment_across_runs)
