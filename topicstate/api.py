@@ -12,7 +12,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import bundles, files, lines, runs
+from topicstate.plans import approx, bundles, files, lines, runs
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -86,3 +86,8 @@ late_loaded_rows = _on_folder(runs.late_loaded_rows)
 topic_similarity_across_files = _on_folder(runs.topic_similarity_across_files)
 topic_correlation = _on_folder(runs.topic_correlation)
 topic_alignment_across_runs = _on_folder(runs.topic_alignment_across_runs)
+
+# sketches
+approx_distinct_tokens_per_topic = _on_folder(approx.approx_distinct_tokens_per_topic)
+approx_heavy_tokens = _on_folder(approx.approx_heavy_tokens)
+approx_document_length_quantiles = _on_folder(approx.approx_document_length_quantiles)
