@@ -12,7 +12,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import approx, bundles, files, lines, runs
+from topicstate.plans import approx, bundles, exports, files, lines, runs
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -91,3 +91,11 @@ topic_alignment_across_runs = _on_folder(runs.topic_alignment_across_runs)
 approx_distinct_tokens_per_topic = _on_folder(approx.approx_distinct_tokens_per_topic)
 approx_heavy_tokens = _on_folder(approx.approx_heavy_tokens)
 approx_document_length_quantiles = _on_folder(approx.approx_document_length_quantiles)
+
+# exports and stored tables
+bundle_standard = _on_folder(exports.bundle_standard)
+bundle_extended = _on_folder(exports.bundle_extended)
+export_pooled = _on_folder(exports.export_pooled_tables)
+dictionary_tsv_roundtrip = _on_folder(exports.dictionary_roundtrip)
+dictionary_upsert = _on_folder(exports.stored_dictionary_upsert)
+sufficient_statistics_upsert = _on_folder(exports.stored_sufficient_statistics)
