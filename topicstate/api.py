@@ -12,7 +12,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import approx, bundles, exports, files, lines, runs
+from topicstate.plans import approx, bundles, exports, files, lines, runs, streams
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -99,3 +99,10 @@ export_pooled = _on_folder(exports.export_pooled_tables)
 dictionary_tsv_roundtrip = _on_folder(exports.dictionary_roundtrip)
 dictionary_upsert = _on_folder(exports.stored_dictionary_upsert)
 sufficient_statistics_upsert = _on_folder(exports.stored_sufficient_statistics)
+
+# streams
+streaming_state_ingest = _on_folder(streams.streaming_state_ingest)
+streaming_topic_counts = _on_folder(streams.streaming_topic_counts)
+streaming_hourly_load_counts = _on_folder(streams.streaming_hourly_load_counts)
+streaming_token_dictionary = _on_folder(streams.streaming_token_dictionary)
+streaming_watermarked_topic_counts = _on_folder(streams.streaming_watermarked_topic_counts)

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _path(spark, path)
     if not fs.exists(p):
