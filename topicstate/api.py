@@ -12,7 +12,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import approx, bundles, exports, files, lines, runs, streams
+from topicstate.plans import approx, bundles, exports, files, lines, models, neighbors, runs, streams
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -106,3 +106,12 @@ streaming_topic_counts = _on_folder(streams.streaming_topic_counts)
 streaming_hourly_load_counts = _on_folder(streams.streaming_hourly_load_counts)
 streaming_token_dictionary = _on_folder(streams.streaming_token_dictionary)
 streaming_watermarked_topic_counts = _on_folder(streams.streaming_watermarked_topic_counts)
+
+# nearest documents
+document_similarity_topk = _on_folder(neighbors.document_similarity_topk)
+approx_document_neighbors = _on_folder(neighbors.approx_document_neighbors)
+
+# models
+document_topic_kmeans = _on_folder(models.document_topic_kmeans)
+fit_topic_model = _on_folder(models.fit_topic_model)
+fold_in_document_topics = _on_folder(models.fold_in_document_topics)
