@@ -39,10 +39,11 @@ REASONS = ("no_header", "field_count", "empty_field", "bad_integer", "topic_out_
 
 
 def distinct_lines(state_lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); a line received again keeps its first arrival."""
+    """One row per (file_id, line_no); a line received again keeps its first
+    arrival (lines without an arrival time are still kept)."""
     return (state_lines
             .groupBy("file_id", "line_no")
-            .agg(F.min_by("line", "received_at").alias("line"),
+            .agg(F.min_by("line", F.struct("received_at")).alias("line"),
                  F.min("received_at").alias("received_at")))
 
 

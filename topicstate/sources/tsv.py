@@ -45,8 +45,15 @@ READ_OPTIONS = {
 
 def write_tsv(df: DataFrame, path: str, compression: str | None = "gzip", partition_by: list[str] | None = None,
               mode: str = "errorifexists") -> None:
-    """Write ``df`` as tab-separated text (gzip by default)."""
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    """Write ``df`` as tab-separated text (gzip by default).
+
+    A table without string columns is written with a plain empty field for
+    an empty value, so an unnamed leading index column gets an empty header
+    cell rather than ``""``."""
+    options = dict(WRITE_OPTIONS)
+    if not any(isinstance(f.dataType, StringType) for f in df.schema.fields):
+        options["emptyValue"] = ""
+    writer = df.write.mode(mode).options(**options)
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:

@@ -31,11 +31,19 @@ from topicstate.sources.tables import read_table
 class StateWarehouse:
     """The sampler-state tables stored under ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.tables = tables or {}
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "StateWarehouse":
+        """A warehouse over DataFrames instead of a folder (e.g. snapshot files read directly)."""
+        return cls(spark, None, tables)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.folder, name)
 
     # -- dimension tables -------------------------------------------------
