@@ -24,9 +24,12 @@ DOC_TOPIC = ("document_id", "topic_id")
 TOPIC_TOKEN = ("topic_id", "token_id")
 
 
+SOURCE_COLUMN = {"document_id": "doc", "topic_id": "topic", "token_id": "typeindex"}
+
+
 def file_counts(wh: StateWarehouse, a: str, b: str) -> DataFrame:
     """Per-file pair counts on canonical columns."""
-    return W.pair_counts(W.canonical_columns(wh.file_state), [a, b])
+    return W.pair_counts(W.canonical_columns(wh.state(SOURCE_COLUMN[a], SOURCE_COLUMN[b])), [a, b])
 
 
 def file_weights_from_counts(wh: StateWarehouse, counts: DataFrame, a: str) -> DataFrame:
@@ -42,7 +45,7 @@ def bundle_topic_bound(wh: StateWarehouse) -> int:
 
 def bundle_state(wh: StateWarehouse) -> DataFrame:
     """The state rows of each bundle position, with canonical column names."""
-    state = wh.file_state.select("file_id", "line_no", F.col("doc").alias("document_id"),
+    state = wh.state("doc", "typeindex", "type", "topic").select("file_id", "line_no", F.col("doc").alias("document_id"),
                                  F.col("typeindex").alias("token_id"), F.col("type").alias("token"),
                                  F.col("topic").alias("topic_id"))
     return state.join(wh.positions_broadcast(), "file_id", "inner").select(
@@ -54,8 +57,9 @@ def averaged_from_counts(wh: StateWarehouse, counts: DataFrame, a: str, b: str)
     weights = file_weights_from_counts(wh, counts, a)
     if a == "topic_id":
         return C.averaged_weights(weights, wh.positions_broadcast(), a, b, method="broadcast",
-                                  presence_bound=bundle_topic_bound(wh))
-    return C.averaged_weights(weights, wh.positions_broadcast(), a, b, method="window")
+                                  presence_bound=bundle_topic_bound(wh), max_positions=wh.max_bundle_size)
+    return C.averaged_weights(weights, wh.positions_broadcast(), a, b, method="window",
+                              max_positions=wh.max_bundle_size)
 
 
 def averaged_document_topic_weights(wh: StateWarehouse) -> DataFrame:
@@ -94,7 +98,7 @@ def pooled_topic_token_weights(wh: StateWarehouse) -> DataFrame:
 
 
 def bundle_dictionary(wh: StateWarehouse) -> DataFrame:
-    state = wh.file_state.select("file_id", "line_no", "typeindex", "type")
+    state = wh.state("typeindex", "type")
     return V.bundle_dictionary(state.join(wh.positions_broadcast(), "file_id", "inner"))
 
 
@@ -258,7 +262,7 @@ def topic_coherence_npmi(wh: StateWarehouse, n_words: int = 10) -> DataFrame:
     document frequencies are read off that small (topic, set, count) table."""
     n_words = check_limit(n_words, "n_words")
     top = top_token_sets(wh, n_words).select("bundle_id", "topic_id", "token_id", "rank")
-    state = (wh.bundle_state(["file_id", "doc", "typeindex"])
+    state = (wh.bundle_state("doc", "typeindex")
              .where(F.col("doc").isNotNull())
              .select("bundle_id", F.col("doc").alias("document_id"), F.col("typeindex").alias("token_id")))
     n_docs = broadcast_bounded(state.groupBy("bundle_id").agg(F.count_distinct("document_id").alias("_N")),

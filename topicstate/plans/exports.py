@@ -74,9 +74,11 @@ class _ExportState:
     def positions_broadcast(self) -> DataFrame:
         return broadcast_bounded(self.positions, self._wh.position_count)
 
-    def bundle_state(self, columns=None) -> DataFrame:
-        state = self.file_state if columns is None else self.file_state.select(*columns)
-        return state.join(self.positions_broadcast(), "file_id", "inner")
+    def state(self, *columns: str) -> DataFrame:
+        return self.file_state.select("file_id", "line_no", *columns)
+
+    def bundle_state(self, *columns: str) -> DataFrame:
+        return self.state(*columns).join(self.positions_broadcast(), "file_id", "inner")
 
 
 def _row_index_first(df: DataFrame) -> DataFrame:
@@ -121,8 +123,8 @@ def export_bundles(wh: StateWarehouse, target: str, extended: bool = False, n_to
     positions = wh.positions.where(F.col("bundle_id").isin(ids))
     used_files = wh.files_broadcast(positions.select("file_id").distinct())
     staged = _materialise(
-        wh.file_state.join(used_files, "file_id", "left_semi").select(
-            "file_id", "line_no", "doc", "topic", "typeindex", "type"), f"{staging}/state")
+        wh.state("doc", "topic", "typeindex", "type").join(used_files, "file_id", "left_semi"),
+        f"{staging}/state")
     view = _ExportState(wh, staged, positions)
     view.staging = staging
     tables = bundle_tables(view, extended, n_tokens)
@@ -189,7 +191,7 @@ def dictionary_tsv_roundtrip(wh: StateWarehouse, target: str) -> DataFrame:
 
 def dictionary_upsert(wh: StateWarehouse) -> DataFrame:
     """The stored dictionary extended with token ids now in use."""
-    return V.upsert_dictionary(wh.table("token_dictionary"), wh.file_state)
+    return V.upsert_dictionary(wh.table("token_dictionary"), wh.state("typeindex", "type"))
 
 
 def upsert_dictionary_table(wh: StateWarehouse, table_path: str) -> int:
@@ -201,7 +203,7 @@ def upsert_dictionary_table(wh: StateWarehouse, table_path: str) -> int:
     if not storage.exists(spark, table_path):
         wh.table("token_dictionary").select("token_id", "token", F.col("dfs").cast("int")).write.parquet(table_path)
     stored = spark.read.parquet(table_path)
-    additions = _materialise(V.dictionary_additions(stored, wh.file_state),
+    additions = _materialise(V.dictionary_additions(stored, wh.state("typeindex", "type")),
                              scratch_path(spark, unique_folder_name("dictionary-additions")))
     added = additions.count()
     if added:
@@ -219,7 +221,7 @@ def sufficient_statistics(wh: StateWarehouse) -> DataFrame:
     files = accepted_files(wh)
     per_run = broadcast_bounded(files.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("files")),
                                 wh.file_count)
-    state = W.canonical_columns(wh.file_state).join(files, "file_id", "inner")
+    state = W.canonical_columns(wh.state("topic", "typeindex")).join(files, "file_id", "inner")
     counts = W.pair_counts(state, list(B.TOPIC_TOKEN), group=["run_id"], count_col="n_sum")
     return (counts.join(per_run, "run_id")
             .select("run_id", "topic_id", "token_id", "n_sum", "files",
@@ -248,7 +250,7 @@ def apply_landed_files(wh: StateWarehouse, store: str) -> DataFrame:
     landed = files.join(applied.select("file_id"), "file_id", "left_anti")
     if landed.count() == 0 and totals is not None:
         return _with_means(totals, applied, wh)
-    state = W.canonical_columns(wh.file_state).join(wh.files_broadcast(landed), "file_id", "inner")
+    state = W.canonical_columns(wh.state("topic", "typeindex")).join(wh.files_broadcast(landed), "file_id", "inner")
     new_counts = W.pair_counts(state, list(B.TOPIC_TOKEN), group=["run_id"], count_col="n_sum")
     merged = new_counts if totals is None else (
         totals.unionByName(new_counts).groupBy("run_id", "topic_id", "token_id").agg(F.sum("n_sum").alias("n_sum")))

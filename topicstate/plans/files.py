@@ -2,7 +2,7 @@
 
 Every function takes a ``StateWarehouse`` and returns a lazy DataFrame with
 ``file_id`` leading its key.  A file's state is its loaded rows, or its parsed
-lines while none are loaded (see ``StateWarehouse.file_state``).
+lines while none are loaded (see ``StateWarehouse.state``).
 """
 
 from __future__ import annotations
@@ -17,46 +17,47 @@ from topicstate.sources.state_sql import with_file_state
 from topicstate.sources.warehouse import StateWarehouse
 
 
-def canonical_state(wh: StateWarehouse) -> DataFrame:
-    return W.canonical_columns(wh.file_state)
+def canonical_state(wh: StateWarehouse, *columns: str) -> DataFrame:
+    """File state with the given state columns, renamed to canonical names."""
+    return W.canonical_columns(wh.state(*columns))
 
 
 def document_topic_counts(wh: StateWarehouse) -> DataFrame:
     """Tokens per (file, document, topic)."""
-    return W.pair_counts(canonical_state(wh), ["document_id", "topic_id"])
+    return W.pair_counts(canonical_state(wh, "doc", "topic"), ["document_id", "topic_id"])
 
 
 def topic_token_counts(wh: StateWarehouse) -> DataFrame:
     """Occurrences per (file, topic, token id)."""
-    return W.pair_counts(canonical_state(wh), ["topic_id", "token_id"])
+    return W.pair_counts(canonical_state(wh, "topic", "typeindex"), ["topic_id", "token_id"])
 
 
 def document_token_counts(wh: StateWarehouse) -> DataFrame:
     """Bag of words: occurrences per (file, document, token id)."""
-    return W.pair_counts(canonical_state(wh), ["document_id", "token_id"])
+    return W.pair_counts(canonical_state(wh, "doc", "typeindex"), ["document_id", "token_id"])
 
 
 def document_topic_weights(wh: StateWarehouse) -> DataFrame:
     """Each document's topic mix per file.  A document has at most n_topics
     rows, so a window per document is bounded."""
-    return W.conditional_weights(canonical_state(wh), "document_id", "topic_id", method="window")
+    return W.conditional_weights(canonical_state(wh, "doc", "topic"), "document_id", "topic_id", method="window")
 
 
 def topic_token_weights(wh: StateWarehouse) -> DataFrame:
     """Each topic's word distribution per file; topic totals are broadcast."""
-    return W.conditional_weights(canonical_state(wh), "topic_id", "token_id", method="broadcast",
+    return W.conditional_weights(canonical_state(wh, "topic", "typeindex"), "topic_id", "token_id", method="broadcast",
                                  totals_bound=wh.topic_slots)
 
 
 def token_topic_weights(wh: StateWarehouse) -> DataFrame:
     """Each token id's spread over topics per file (at most n_topics rows per id)."""
-    return W.conditional_weights(canonical_state(wh), "token_id", "topic_id", method="window")
+    return W.conditional_weights(canonical_state(wh, "topic", "typeindex"), "token_id", "topic_id", method="window")
 
 
 def document_token_weights(wh: StateWarehouse) -> DataFrame:
     """Term frequencies per file.  Document totals are joined by shuffle, so a
     very long document is split by adaptive skew handling."""
-    return W.conditional_weights(canonical_state(wh), "document_id", "token_id", method="join")
+    return W.conditional_weights(canonical_state(wh, "doc", "typeindex"), "document_id", "token_id", method="join")
 
 
 def pruned_document_topic_weights(wh: StateWarehouse, min_weight: float = 0.001) -> DataFrame:
@@ -65,8 +66,8 @@ def pruned_document_topic_weights(wh: StateWarehouse, min_weight: float = 0.001)
 
 def pruned_topic_type_weights(wh: StateWarehouse, min_weight: float = 0.001) -> DataFrame:
     """Topic word distributions over file-local type ids, pruned, not rescaled."""
-    encoded = V.encode_tokens(wh.file_state, wh.file_count)
-    topics = wh.file_state.where(F.col("topic").isNotNull()).select("file_id", "line_no",
+    encoded = V.encode_tokens(wh.state("type"), wh.file_count)
+    topics = wh.state("topic").where(F.col("topic").isNotNull()).select("file_id", "line_no",
                                                                       F.col("topic").alias("topic_id"))
     state = encoded.join(topics, ["file_id", "line_no"], "inner")
     weights = W.conditional_weights(state, "topic_id", "type_id", method="broadcast", totals_bound=wh.topic_slots)
@@ -74,27 +75,27 @@ def pruned_topic_type_weights(wh: StateWarehouse, min_weight: float = 0.001) ->
 
 
 def encode_tokens(wh: StateWarehouse) -> DataFrame:
-    return V.encode_tokens(wh.file_state, wh.file_count)
+    return V.encode_tokens(wh.state("type"), wh.file_count)
 
 
 def file_vocabulary(wh: StateWarehouse) -> DataFrame:
-    return V.file_types(wh.file_state, wh.file_count).select("file_id", "type_id", "token")
+    return V.file_types(wh.state("type"), wh.file_count).select("file_id", "type_id", "token")
 
 
 def top_tokens_per_file(wh: StateWarehouse, n_tokens: int = 500) -> DataFrame:
     """Each topic's heaviest words within one file, spelled as the file first spells them."""
     weights = topic_token_weights(wh)
-    spellings = V.file_spellings(wh.file_state).withColumnRenamed("typeindex", "token_id")
+    spellings = V.file_spellings(wh.state("typeindex", "type")).withColumnRenamed("typeindex", "token_id")
     return top_tokens(weights, spellings, ["file_id", "topic_id"], n_tokens)
 
 
 def token_spelling_conflicts(wh: StateWarehouse) -> DataFrame:
-    return V.spelling_conflicts(wh.file_state)
+    return V.spelling_conflicts(wh.state("typeindex", "type"))
 
 
 def document_lengths(wh: StateWarehouse) -> DataFrame:
     """Tokens, distinct topics and largest position per (file, document)."""
-    return (wh.file_state.where(F.col("doc").isNotNull())
+    return (wh.state("doc", "pos", "topic").where(F.col("doc").isNotNull())
             .groupBy("file_id", "doc")
             .agg(F.count(F.lit(1)).alias("tokens"),
                  F.count_distinct("topic").alias("topics"),
@@ -104,7 +105,7 @@ def document_lengths(wh: StateWarehouse) -> DataFrame:
 def topic_sizes_per_file(wh: StateWarehouse) -> DataFrame:
     """Tokens per topic and the topic's share of the file; file totals are a
     tiny broadcast table."""
-    counts = W.pair_counts(canonical_state(wh), ["topic_id"], count_col="tokens")
+    counts = W.pair_counts(canonical_state(wh, "topic"), ["topic_id"], count_col="tokens")
     totals = wh.files_broadcast(counts.groupBy("file_id").agg(F.sum("tokens").alias("_all")))
     return counts.join(totals, "file_id").select("file_id", "topic_id", "tokens",
                                                  (F.col("tokens") / F.col("_all")).alias("share"))
@@ -115,7 +116,7 @@ def token_document_frequency(wh: StateWarehouse) -> DataFrame:
 
     Counted in two map-side-combined steps (per document, then per token) so
     a frequent token is never gathered in one task."""
-    state = wh.file_state.where(F.col("doc").isNotNull() & F.col("typeindex").isNotNull())
+    state = wh.state("doc", "typeindex").where(F.col("doc").isNotNull() & F.col("typeindex").isNotNull())
     per_doc = state.groupBy("file_id", "typeindex", "doc").agg(F.count(F.lit(1)).alias("_n"))
     return (per_doc.groupBy("file_id", F.col("typeindex").alias("token_id"))
             .agg(F.count(F.lit(1)).alias("dfs"), F.sum("_n").alias("occurrences")))

@@ -46,7 +46,7 @@ def run_summary(wh: StateWarehouse) -> DataFrame:
 
     Each distinct count is its own two-step aggregation (distinct per run and
     value, then count), all over one shared scan of the file state."""
-    state = wh.file_state.join(file_runs(wh).select("file_id", "run_id"), "file_id", "inner")
+    state = wh.state("doc", "typeindex", "topic").join(file_runs(wh).select("file_id", "run_id"), "file_id", "inner")
 
     def distinct_count(column: str, name: str) -> DataFrame:
         return (state.where(F.col(column).isNotNull()).select("run_id", column).distinct()
@@ -72,7 +72,7 @@ def run_document_coverage(wh: StateWarehouse) -> DataFrame:
     run_files = files_with_rows(wh).join(file_runs(wh), "file_id", "inner")
     per_run = wh.files_broadcast(run_files.groupBy("run_id").agg(
         F.array_sort(F.collect_list("file_id")).alias("_run_files")))
-    docs = (wh.file_state.where(F.col("doc").isNotNull()).select("file_id", "doc").distinct()
+    docs = (wh.state("doc").where(F.col("doc").isNotNull()).select("file_id", "doc").distinct()
             .join(file_runs(wh).select("file_id", "run_id"), "file_id", "inner")
             .groupBy("run_id", "doc").agg(F.collect_set("file_id").alias("_files")))
     return (docs.join(per_run, "run_id", "inner")
@@ -85,7 +85,8 @@ def run_document_coverage(wh: StateWarehouse) -> DataFrame:
 def run_position_mismatches(wh: StateWarehouse) -> DataFrame:
     """(doc, pos) positions of a run whose files disagree on the token id, or
     where one file holds the position on two lines."""
-    state = (wh.file_state.where(F.col("doc").isNotNull() & F.col("pos").isNotNull() & F.col("typeindex").isNotNull())
+    state = (wh.state("doc", "pos", "typeindex")
+             .where(F.col("doc").isNotNull() & F.col("pos").isNotNull() & F.col("typeindex").isNotNull())
              .join(file_runs(wh).select("file_id", "run_id"), "file_id", "inner"))
     grouped = state.groupBy("run_id", "doc", "pos").agg(
         F.array_sort(F.collect_set("typeindex")).alias("token_ids"),
@@ -97,7 +98,8 @@ def run_position_mismatches(wh: StateWarehouse) -> DataFrame:
 
 def single_positions(wh: StateWarehouse) -> DataFrame:
     """(file, doc, pos) held on exactly one line, with its topic."""
-    state = wh.file_state.where(F.col("doc").isNotNull() & F.col("pos").isNotNull() & F.col("topic").isNotNull())
+    state = wh.state("doc", "pos", "topic").where(
+        F.col("doc").isNotNull() & F.col("pos").isNotNull() & F.col("topic").isNotNull())
     return (state.groupBy("file_id", "doc", "pos")
             .agg(F.count(F.lit(1)).alias("_lines"), F.first("topic").alias("topic"))
             .where(F.col("_lines") == 1).drop("_lines"))
@@ -124,7 +126,8 @@ def topic_assignment_churn(wh: StateWarehouse) -> DataFrame:
 
 
 def file_topic_token_weights(wh: StateWarehouse) -> DataFrame:
-    return W.conditional_weights(W.canonical_columns(wh.file_state), "topic_id", "token_id", method="broadcast",
+    return W.conditional_weights(W.canonical_columns(wh.state("topic", "typeindex")), "topic_id", "token_id",
+                                 method="broadcast",
                                  totals_bound=wh.topic_slots)
 
 
@@ -150,7 +153,8 @@ def snapshot_weight_drift(wh: StateWarehouse) -> DataFrame:
 def snapshot_log_likelihood(wh: StateWarehouse) -> DataFrame:
     """Collapsed log likelihood of each snapshot's assignments under its run's
     symmetric Dirichlet priors (document-topic and topic-word parts)."""
-    state = wh.file_state.where(F.col("doc").isNotNull() & F.col("typeindex").isNotNull() & F.col("topic").isNotNull())
+    state = wh.state("doc", "typeindex", "topic").where(
+        F.col("doc").isNotNull() & F.col("typeindex").isNotNull() & F.col("topic").isNotNull())
     params = wh.files_broadcast(
         wh.state_files.join(wh.runs, "run_id", "left").select(
             "file_id", F.col("alpha_sum").alias("_alpha_sum"),
@@ -181,7 +185,7 @@ def late_loaded_rows(wh: StateWarehouse, max_delay_hours: float = 24.0) -> DataF
     written = wh.files_broadcast(wh.state_files.where(F.col("written_at").isNotNull())
                                  .select("file_id", "written_at"))
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("written_at")
-    return (wh.loaded.select("file_id", "line_no", "loaded_at").join(written, "file_id", "inner")
+    return (wh.loaded_rows("loaded_at").join(written, "file_id", "inner")
             .where(delay_us > F.lit(int(max_delay_hours * 3600 * 1_000_000)))
             .select("file_id", "line_no", "loaded_at", F.floor(delay_us / F.lit(1_000_000)).cast("long")
                     .alias("delay_seconds")))
@@ -232,7 +236,8 @@ def topic_correlation(wh: StateWarehouse) -> DataFrame:
 
     Sums of products come from a join of the document-topic table with itself
     on (file, document): at most n_topics^2 rows per document."""
-    weights = W.conditional_weights(W.canonical_columns(wh.file_state), "document_id", "topic_id", method="window")
+    weights = W.conditional_weights(W.canonical_columns(wh.state("doc", "topic")), "document_id", "topic_id",
+                                    method="window")
     n_docs = wh.files_broadcast(weights.groupBy("file_id").agg(F.count_distinct("document_id").alias("_N")))
     sums = weights.groupBy("file_id", "topic_id").agg(F.sum("weight").alias("_s"),
                                                       F.sum(F.col("weight") * F.col("weight")).alias("_ss"))
@@ -266,7 +271,7 @@ def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
     matches that are also the best match in the other direction, the pairs
     safe to combine."""
     runs = file_runs(wh).select("file_id", "run_id")
-    counts = W.pair_counts(W.canonical_columns(wh.file_state).join(runs, "file_id"), ["topic_id", "token_id"],
+    counts = W.pair_counts(W.canonical_columns(wh.state("topic", "typeindex")).join(runs, "file_id"), ["topic_id", "token_id"],
                            group=["run_id"])
     weights = W.normalise(counts, ["run_id", "topic_id"], method="broadcast", totals_bound=wh.topic_slots)
     run_ids = weights.select(F.col("run_id").alias("file_id")).distinct()

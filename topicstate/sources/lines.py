@@ -39,12 +39,10 @@ REASONS = ("no_header", "field_count", "empty_field", "bad_integer", "topic_out_
 
 
 def distinct_lines(state_lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); a line received again keeps its first
-    arrival (lines without an arrival time are still kept)."""
-    return (state_lines
-            .groupBy("file_id", "line_no")
-            .agg(F.min_by("line", F.struct("received_at")).alias("line"),
-                 F.min("received_at").alias("received_at")))
+    """One row per (file_id, line_no).  A line received again repeats its
+    text, so a hash ``distinct`` of (file_id, line_no, line) removes the
+    copies without sorting the lines."""
+    return state_lines.select("file_id", "line_no", "line").distinct()
 
 
 def _position_column(name: str) -> str:
@@ -111,7 +109,7 @@ def classify_lines(lines: DataFrame, rules: DataFrame, rules_bound: int | None,
     reason = F.when(~F.col("has_header"), F.lit("no_header")).when(
         F.size("_fields") != len(P.HEADER_FIELDS), F.lit("field_count"))
     if check_empty:
-        reason = reason.when(F.exists("_fields", lambda f: f == F.lit("")), F.lit("empty_field"))
+        reason = reason.when(F.array_contains("_fields", F.lit("")), F.lit("empty_field"))
     reason = reason.when(bad_integer, F.lit("bad_integer"))
     if check_topic_range:
         reason = reason.when(~F.coalesce(parsed["topic"].between(F.lit(0), F.col("n_topics") - 1), F.lit(False)),

@@ -27,6 +27,15 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def signature(spark: SparkSession, path: str) -> tuple:
+    """(modification time, length) of a file or folder, to tell whether it changed."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return (None, None)
+    status = fs.getFileStatus(p)
+    return (int(status.getModificationTime()), int(status.getLen()))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _path(spark, path)
     if not fs.exists(p):

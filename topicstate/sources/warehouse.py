@@ -6,9 +6,10 @@ relations most jobs share:
 * ``lines``: raw lines, one per (file_id, line_no).
 * ``rules``: per-file header positions, run topic count and acceptance.
 * ``ingested`` / ``quarantined``: parsed valid lines and rejected lines.
-* ``loaded``: ``state_tokens`` without the copies the loader stored twice.
-* ``file_state``: the state of every file: its loaded rows, or, for a file
-  with none loaded yet, its parsed lines.
+* ``loaded_rows(...)``: ``state_tokens`` without the copies the loader
+  stored twice, projected to the columns a job needs.
+* ``state(...)``: the state of every file (its loaded rows, or, for a file
+  with none loaded yet, its parsed lines), projected likewise.
 * ``positions``: the bundle lists (bundle_id, position, file_id).
 
 All of them are lazy DataFrame plans; nothing is collected.  Only the row
@@ -25,7 +26,13 @@ from pyspark.sql import functions as F
 
 from topicstate.operators.sizing import broadcast_bounded
 from topicstate.sources import lines as L
-from topicstate.sources.tables import read_table
+from topicstate.sources import storage
+from topicstate.sources.tables import read_table, table_path
+
+# Small statistics of the dimension tables (row counts, topic slots), kept per
+# folder and reused while the tables are unchanged.
+_DIMENSION_STATS: dict[tuple, dict[str, int]] = {}
+DIMENSION_TABLES = ("state_files", "runs", "bundle_inputs")
 
 
 class StateWarehouse:
@@ -57,32 +64,55 @@ class StateWarehouse:
         return self.table("runs")
 
     @cached_property
+    def _dimension_stats(self) -> dict[str, int]:
+        """Row counts and topic bounds of the small tables, computed in one
+        pass and cached per folder while the stored tables are unchanged."""
+        key = None
+        if self.folder is not None and not self.tables:
+            key = (self.folder,) + tuple(storage.signature(self.spark, table_path(self.folder, t))
+                                         for t in DIMENSION_TABLES)
+            if key in _DIMENSION_STATS:
+                return _DIMENSION_STATS[key]
+        files = self.state_files.join(self.runs.select("run_id", "n_topics"), "run_id", "left")
+        row = files.agg(F.count(F.lit(1)).alias("files"),
+                        F.sum(F.coalesce(F.col("n_topics"), F.lit(0)).cast("long")).alias("slots")).first()
+        stats = {"file_count": int(row["files"]), "topic_slots": int(row["slots"] or 0),
+                 "max_topics": int(self.runs.agg(F.max("n_topics")).first()[0] or 0),
+                 "position_count": self.table("bundle_inputs").count(),
+                 "max_bundle_size": int(self.table("bundle_inputs").groupBy("bundle_id").count()
+                                        .agg(F.max("count")).first()[0] or 0)}
+        if key is not None:
+            _DIMENSION_STATS[key] = stats
+        return stats
+
+    @property
     def file_count(self) -> int:
         """Rows of ``state_files``: the bound for every per-file table."""
-        return self.state_files.count()
+        return self._dimension_stats["file_count"]
 
-    @cached_property
+    @property
     def topic_slots(self) -> int:
         """Sum over files of their run's topic count: a bound on the number of
         (file, topic) pairs, used to broadcast per-topic totals."""
-        row = (self.state_files.join(self.runs, "run_id", "left")
-               .agg(F.sum(F.coalesce(F.col("n_topics"), F.lit(0)).cast("long")).alias("slots"))
-               .first())
-        return int(row["slots"] or 0)
+        return self._dimension_stats["topic_slots"]
 
-    @cached_property
+    @property
     def max_topics(self) -> int:
-        row = self.runs.agg(F.max("n_topics").alias("k")).first()
-        return int(row["k"] or 0)
+        return self._dimension_stats["max_topics"]
 
     @cached_property
     def positions(self) -> DataFrame:
         """Bundle lists: one row per (bundle_id, position) with its file."""
         return self.table("bundle_inputs").select("bundle_id", "position", "file_id")
 
-    @cached_property
+    @property
+    def max_bundle_size(self) -> int:
+        """Most positions in one bundle."""
+        return self._dimension_stats["max_bundle_size"]
+
+    @property
     def position_count(self) -> int:
-        return self.positions.count()
+        return self._dimension_stats["position_count"]
 
     @cached_property
     def bundle_sizes(self) -> DataFrame:
@@ -124,10 +154,17 @@ class StateWarehouse:
     def state_tokens(self) -> DataFrame:
         return self.table("state_tokens")
 
+    def loaded_rows(self, *columns: str) -> DataFrame:
+        """``state_tokens`` with one row per (file_id, line_no), projected to
+        ``columns``.  Copies of a row are identical, so a plain ``distinct``
+        of the projection removes them: a hash aggregation that shuffles only
+        the columns asked for."""
+        return self.state_tokens.select("file_id", "line_no", *columns).distinct()
+
     @cached_property
     def loaded(self) -> DataFrame:
-        """``state_tokens`` with one row per (file_id, line_no); copies are identical."""
-        return self.state_tokens.dropDuplicates(["file_id", "line_no"])
+        """All of ``state_tokens`` without the copies the loader stored twice."""
+        return self.loaded_rows(*[c for c in self.state_tokens.columns if c not in ("file_id", "line_no")])
 
     @cached_property
     def loaded_file_ids(self) -> DataFrame:
@@ -135,19 +172,25 @@ class StateWarehouse:
         known = self.files_broadcast(self.state_files.select("file_id"))
         return self.state_tokens.select("file_id").join(known, "file_id", "left_semi").distinct()
 
-    @cached_property
-    def file_state(self) -> DataFrame:
-        """The state rows of every file, one per (file_id, line_no).
+    def state(self, *columns: str) -> DataFrame:
+        """The state rows of every file, one per (file_id, line_no), with
+        ``file_id``, ``line_no`` and the state columns asked for.
 
         A file's loaded rows when it has any, else its parsed valid lines.  The
         choice is made per file by a broadcast anti-join on the loaded file
         ids, applied to the raw lines before they are parsed."""
-        loaded = self.loaded.select(*L.STATE_COLUMNS)
-        pending_lines = self.lines.join(self.files_broadcast(self.loaded_file_ids), "file_id", "left_anti")
-        parsed = L.valid_rows(L.classify_lines(pending_lines, self.rules, self.file_count))
+        wanted = [c for c in L.STATE_COLUMNS if c in ("file_id", "line_no") or c in columns]
+        loaded = self.loaded_rows(*wanted[2:])
+        raw = self.table("state_lines").join(self.files_broadcast(self.loaded_file_ids), "file_id", "left_anti")
+        pending_lines = L.distinct_lines(raw)
+        parsed = L.valid_rows(L.classify_lines(pending_lines, self.rules, self.file_count)).select(*wanted)
         return loaded.unionByName(parsed)
 
-    def bundle_state(self, columns=None) -> DataFrame:
+    @cached_property
+    def file_state(self) -> DataFrame:
+        """``state`` with every state column."""
+        return self.state(*L.STATE_COLUMNS)
+
+    def bundle_state(self, *columns: str) -> DataFrame:
         """File state stacked per bundle position (a file listed twice appears twice)."""
-        state = self.file_state if columns is None else self.file_state.select(*columns)
-        return state.join(self.positions_broadcast(), "file_id", "inner")
+        return self.state(*columns).join(self.positions_broadcast(), "file_id", "inner")
