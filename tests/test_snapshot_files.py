@@ -85,3 +85,11 @@ def test_bundle_export_from_files(spark, snapshot_paths, tmp_path):
         content = handle.read().splitlines()
     assert content[0] == "\ttopic_id\ttoken_id\tweight"
     assert [line.split("\t")[0] for line in content[1:]] == [str(i) for i in range(7)]
+
+
+def test_partial_exports(spark, snapshot_paths, tmp_path):
+    wh = warehouse_from_files(spark, snapshot_paths)
+    weights = {r.table_name: r.rows for r in exports.combined_weight_tables(wh, str(tmp_path / "w")).collect()}
+    assert weights == {"document_topic_weights": 4, "topic_type_weights": 7}
+    counts = {r.table_name: r.rows for r in exports.sufficient_statistics_tables(wh, str(tmp_path / "c")).collect()}
+    assert counts == {"document_topic_sufficient_statistics": 4, "topic_type_sufficient_statistics": 7}

@@ -86,36 +86,61 @@ def _row_index_first(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("row_index", "")
 
 
-def bundle_tables(view, extended: bool, n_tokens: int = 500) -> dict[str, DataFrame]:
-    """The bundle tables computed from staged per-file counts."""
+WEIGHT_TABLES = ("document_topic_weights", "topic_type_weights")
+COUNT_TABLES = ("document_topic_sufficient_statistics", "topic_type_sufficient_statistics")
+
+
+def bundle_tables(view, names: tuple[str, ...], n_tokens: int = 500) -> dict[str, DataFrame]:
+    """The named bundle tables, computed from staged per-file counts.  Only
+    the inputs the named tables need are computed; inputs used by several
+    tables are staged once."""
     staging = view.staging
     canonical = W.canonical_columns(view.file_state)
-    dt_counts = _materialise(W.pair_counts(canonical, list(B.DOC_TOPIC)), f"{staging}/document_topic_counts")
-    tt_counts = _materialise(W.pair_counts(canonical, list(B.TOPIC_TOKEN)), f"{staging}/topic_token_counts")
-    dt = B.averaged_from_counts(view, dt_counts, *B.DOC_TOPIC)
-    tt = _materialise(B.averaged_from_counts(view, tt_counts, *B.TOPIC_TOKEN), f"{staging}/topic_type_weights")
-    state = view.file_state.select("file_id", "line_no", "typeindex", "type")
-    dictionary = _materialise(V.bundle_dictionary(state.join(view.positions_broadcast(), "file_id")),
-                              f"{staging}/dictionary")
-    tables = {
-        "document_topic_weights": _row_index_first(B.indexed_weights(view, dt, *B.DOC_TOPIC)),
-        "topic_type_weights": _row_index_first(B.indexed_weights(view, tt, *B.TOPIC_TOKEN)),
+    cache: dict[str, DataFrame] = {}
+
+    def staged(key, build):
+        if key not in cache:
+            cache[key] = _materialise(build(), f"{staging}/{key}")
+        return cache[key]
+
+    def dt_counts():
+        return staged("document_topic_counts", lambda: W.pair_counts(canonical, list(B.DOC_TOPIC)))
+
+    def tt_counts():
+        return staged("topic_token_counts", lambda: W.pair_counts(canonical, list(B.TOPIC_TOKEN)))
+
+    def tt():
+        return staged("topic_type_weights", lambda: B.averaged_from_counts(view, tt_counts(), *B.TOPIC_TOKEN))
+
+    def dictionary():
+        state = view.file_state.select("file_id", "line_no", "typeindex", "type")
+        return staged("dictionary", lambda: V.bundle_dictionary(state.join(view.positions_broadcast(), "file_id")))
+
+    builders = {
+        "document_topic_weights": lambda: _row_index_first(B.indexed_weights(
+            view, B.averaged_from_counts(view, dt_counts(), *B.DOC_TOPIC), *B.DOC_TOPIC)),
+        "topic_type_weights": lambda: _row_index_first(B.indexed_weights(view, tt(), *B.TOPIC_TOKEN)),
         "dictionary": dictionary,
-        "top_types_per_topic": B.top_tokens_from(tt, dictionary, n_tokens),
+        "top_types_per_topic": lambda: B.top_tokens_from(tt(), dictionary(), n_tokens),
+        "document_topic_sufficient_statistics": lambda: _row_index_first(B.indexed_weights(
+            view, B.mean_from_counts(view, dt_counts(), *B.DOC_TOPIC), *B.DOC_TOPIC)),
+        "topic_type_sufficient_statistics": lambda: _row_index_first(B.indexed_weights(
+            view, B.mean_from_counts(view, tt_counts(), *B.TOPIC_TOKEN), *B.TOPIC_TOKEN)),
     }
-    if extended:
-        dt_mean = B.mean_from_counts(view, dt_counts, *B.DOC_TOPIC)
-        tt_mean = B.mean_from_counts(view, tt_counts, *B.TOPIC_TOKEN)
-        tables["document_topic_sufficient_statistics"] = _row_index_first(
-            B.indexed_weights(view, dt_mean, *B.DOC_TOPIC))
-        tables["topic_type_sufficient_statistics"] = _row_index_first(
-            B.indexed_weights(view, tt_mean, *B.TOPIC_TOKEN))
-    return tables
+    unknown = set(names) - set(builders)
+    if unknown:
+        raise ValueError(f"unknown bundle tables: {sorted(unknown)}")
+    return {name: builders[name]() for name in names}
 
 
-def export_bundles(wh: StateWarehouse, target: str, extended: bool = False, n_tokens: int = 500) -> DataFrame:
+def export_bundles(wh: StateWarehouse, target: str, extended: bool = False, n_tokens: int = 500,
+                   tables: tuple[str, ...] | None = None) -> DataFrame:
     """Write every readable bundle's tables below a fresh folder in ``target``
-    and return (bundle_id, table_name, rows) for the bundles completed."""
+    and return (bundle_id, table_name, rows) for the bundles completed.
+
+    ``tables`` picks a subset (default: the standard four, or all six when
+    ``extended``); ``WEIGHT_TABLES`` alone are the averaged weight export and
+    ``COUNT_TABLES`` alone the sufficient statistics export."""
     spark = wh.spark
     ids = _bundle_ids(wh)
     run_dir = f"{target.rstrip('/')}/{unique_folder_name('bundles')}"
@@ -127,7 +152,8 @@ def export_bundles(wh: StateWarehouse, target: str, extended: bool = False, n_to
         f"{staging}/state")
     view = _ExportState(wh, staged, positions)
     view.staging = staging
-    tables = bundle_tables(view, extended, n_tokens)
+    names = tables or (EXTENDED_TABLES if extended else STANDARD_TABLES)
+    tables = bundle_tables(view, tuple(names), n_tokens)
 
     counts: dict[tuple[int, str], int] = {}
     for name, table in tables.items():
@@ -279,6 +305,16 @@ def bundle_extended(wh: StateWarehouse) -> DataFrame:
     return export_bundles(wh, scratch_path(wh.spark, "bundle_exports"), extended=True)
 
 
+def combined_weight_tables(wh: StateWarehouse, target: str) -> DataFrame:
+    """Only the averaged document-topic and topic-token weight tables."""
+    return export_bundles(wh, target, tables=WEIGHT_TABLES)
+
+
+def sufficient_statistics_tables(wh: StateWarehouse, target: str) -> DataFrame:
+    """Only the mean-count (sufficient statistics) tables."""
+    return export_bundles(wh, target, tables=COUNT_TABLES)
+
+
 def export_pooled_tables(wh: StateWarehouse) -> DataFrame:
     return export_pooled(wh, scratch_path(wh.spark, "pooled_exports", unique_folder_name("pooled")))
 
