@@ -96,6 +96,8 @@ approx_document_length_quantiles = _on_folder(approx.approx_document_length_quan
 bundle_standard = _on_folder(exports.bundle_standard)
 bundle_extended = _on_folder(exports.bundle_extended)
 export_pooled = _on_folder(exports.export_pooled_tables)
+combined_weight_tables = _on_folder(exports.averaged_weight_export)
+sufficient_statistics_tables = _on_folder(exports.sufficient_statistics_export)
 dictionary_tsv_roundtrip = _on_folder(exports.dictionary_roundtrip)
 dictionary_upsert = _on_folder(exports.stored_dictionary_upsert)
 sufficient_statistics_upsert = _on_folder(exports.stored_sufficient_statistics)

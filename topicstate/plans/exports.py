@@ -315,6 +315,14 @@ def sufficient_statistics_tables(wh: StateWarehouse, target: str) -> DataFrame:
     return export_bundles(wh, target, tables=COUNT_TABLES)
 
 
+def averaged_weight_export(wh: StateWarehouse) -> DataFrame:
+    return combined_weight_tables(wh, scratch_path(wh.spark, "bundle_exports"))
+
+
+def sufficient_statistics_export(wh: StateWarehouse) -> DataFrame:
+    return sufficient_statistics_tables(wh, scratch_path(wh.spark, "bundle_exports"))
+
+
 def export_pooled_tables(wh: StateWarehouse) -> DataFrame:
     return export_pooled(wh, scratch_path(wh.spark, "pooled_exports", unique_folder_name("pooled")))
 
