@@ -1,4 +1,4 @@
-"""Running a reference statement in DuckDB and comparing it with a Spark result."""
+"""Running a DuckDB statement and comparing it with a Spark result."""
 
 import math
 
@@ -8,7 +8,7 @@ import pandas as pd
 from topicstate.sources.tables import TABLE_NAMES, table_path
 
 
-def run_reference(folder: str, sql: str) -> pd.DataFrame:
+def run_duckdb(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:

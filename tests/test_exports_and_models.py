@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from reference import assert_same_rows, run_reference
+from duckdb_check import assert_same_rows, run_duckdb
 from topicstate import api
 from topicstate.plans import bundles as PB
 from topicstate.plans import exports as PE
@@ -60,25 +60,25 @@ def test_pooled_export_counts(spark, folder):
 
 
 def test_dictionary_round_trip(spark, folder):
-    assert_same_rows(api.dictionary_tsv_roundtrip(spark, folder), run_reference(folder, PB.BUNDLE_DICTIONARY_SQL),
+    assert_same_rows(api.dictionary_tsv_roundtrip(spark, folder), run_duckdb(folder, PB.BUNDLE_DICTIONARY_SQL),
                      ["bundle_id", "token_id"])
 
 
 def test_stored_upserts(spark, folder):
-    assert_same_rows(api.dictionary_upsert(spark, folder), run_reference(folder, PE.DICTIONARY_UPSERT_SQL),
+    assert_same_rows(api.dictionary_upsert(spark, folder), run_duckdb(folder, PE.DICTIONARY_UPSERT_SQL),
                      ["token_id"])
     assert_same_rows(api.sufficient_statistics_upsert(spark, folder),
-                     run_reference(folder, PE.SUFFICIENT_STATISTICS_UPSERT_SQL), ["run_id", "topic_id", "token_id"])
+                     run_duckdb(folder, PE.SUFFICIENT_STATISTICS_UPSERT_SQL), ["run_id", "topic_id", "token_id"])
 
 
 def test_exact_neighbours_with_many_tiles(spark, folder):
     wh = StateWarehouse(spark, folder)
     got = PN.document_similarity_topk(wh, tile_size=16)
-    assert_same_rows(got, run_reference(folder, PN.DOCUMENT_SIMILARITY_TOPK_SQL), ["bundle_id", "document_id", "rank"])
+    assert_same_rows(got, run_duckdb(folder, PN.DOCUMENT_SIMILARITY_TOPK_SQL), ["bundle_id", "document_id", "rank"])
 
 
 def test_approximate_neighbours_recall(spark, folder):
-    exact = run_reference(folder, PN.DOCUMENT_SIMILARITY_TOPK_SQL)
+    exact = run_duckdb(folder, PN.DOCUMENT_SIMILARITY_TOPK_SQL)
     approx = api.approx_document_neighbors(spark, folder).toPandas()
     merged = exact.merge(approx, on=["bundle_id", "document_id", "neighbor_id"], how="left", suffixes=("", "_a"))
     recall = merged.groupby(["bundle_id", "document_id"]).distance_a.apply(lambda s: s.notna().mean()).mean()

@@ -1,11 +1,11 @@
-"""Run diagnostics against reference statements; sketches and the log
+"""Run diagnostics against DuckDB statements; sketches and the log
 likelihood against brute-force computations on the same rows."""
 
 import math
 
 import pytest
 
-from reference import assert_same_rows, run_reference
+from duckdb_check import assert_same_rows, run_duckdb
 from topicstate import api
 from topicstate.plans import runs as PR
 from topicstate.sources.state_sql import with_file_state
@@ -24,12 +24,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_statement(spark, folder, name, sql, key):
-    assert_same_rows(getattr(api, name)(spark, folder), run_reference(folder, sql), key)
+def test_matches_duckdb_statement(spark, folder, name, sql, key):
+    assert_same_rows(getattr(api, name)(spark, folder), run_duckdb(folder, sql), key)
 
 
 def test_log_likelihood_matches_brute_force(spark, folder):
-    rows = run_reference(folder, with_file_state(
+    rows = run_duckdb(folder, with_file_state(
         "SELECT s.file_id, doc, typeindex, topic, r.alpha_sum, r.beta, r.n_topics FROM file_state s "
         "JOIN state_files f USING (file_id) JOIN runs r USING (run_id) "
         "WHERE doc IS NOT NULL AND typeindex IS NOT NULL AND topic IS NOT NULL"))
@@ -63,7 +63,7 @@ def test_alignment_matches_each_topic_once(spark, folder):
 
 
 def test_distinct_tokens_within_bounds(spark, folder):
-    exact = run_reference(folder, with_file_state(
+    exact = run_duckdb(folder, with_file_state(
         "SELECT file_id, topic AS topic_id, count(DISTINCT typeindex) AS n FROM file_state "
         "WHERE topic IS NOT NULL AND typeindex IS NOT NULL GROUP BY ALL"))
     got = api.approx_distinct_tokens_per_topic(spark, folder).toPandas()
@@ -76,7 +76,7 @@ def test_distinct_tokens_within_bounds(spark, folder):
 
 def test_heavy_tokens(spark, folder):
     got = api.approx_heavy_tokens(spark, folder).toPandas()
-    exact = run_reference(folder, """
+    exact = run_duckdb(folder, """
         WITH d AS (SELECT DISTINCT ON (file_id, line_no) * FROM state_tokens WHERE typeindex IS NOT NULL)
         SELECT typeindex AS token_id, count(*) / (SELECT count(*) FROM d) AS share FROM d GROUP BY 1""")
     shares = dict(zip(exact.token_id, exact.share))
@@ -89,7 +89,7 @@ def test_heavy_tokens(spark, folder):
 
 def test_length_quantiles_rank_error(spark, folder):
     got = api.approx_document_length_quantiles(spark, folder).toPandas()
-    lengths = run_reference(folder, with_file_state(
+    lengths = run_duckdb(folder, with_file_state(
         "SELECT file_id, doc, count(*) AS n FROM file_state WHERE doc IS NOT NULL GROUP BY ALL"))
     assert set(got.file_id) == set(lengths.file_id)
     for fid, g in lengths.groupby("file_id"):

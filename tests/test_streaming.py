@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_folder
-from reference import assert_same_rows
+from duckdb_check import assert_same_rows
 from topicstate import api
 from topicstate.streaming import aggregates as A
 from topicstate.streaming import ingest as I

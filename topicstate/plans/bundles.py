@@ -297,7 +297,7 @@ def topic_coherence_npmi(wh: StateWarehouse, n_words: int = 10) -> DataFrame:
             .select("bundle_id", "topic_id", "coherence", F.coalesce("pairs", F.lit(0)).alias("pairs")))
 
 
-# -- reference statements (DuckDB) over the same tables ---------------------
+# -- DuckDB statements over the same tables ---------------------
 
 
 def _counts_cte(a: str, a_name: str, b: str, b_name: str) -> str:

@@ -349,7 +349,7 @@ def stored_sufficient_statistics(wh: StateWarehouse) -> DataFrame:
     return apply_landed_files(wh, store)
 
 
-# -- reference statements (DuckDB) over the same tables ---------------------
+# -- DuckDB statements over the same tables ---------------------
 
 DICTIONARY_UPSERT_SQL = with_file_state("""
 SELECT token_id, token, dfs FROM token_dictionary

@@ -127,7 +127,7 @@ def deduplicate_state_tokens(wh: StateWarehouse) -> DataFrame:
     return wh.loaded
 
 
-# -- reference statements (DuckDB) over the same tables ---------------------
+# -- DuckDB statements over the same tables ---------------------
 
 def _pair_count_sql(a: str, a_name: str, b: str, b_name: str) -> str:
     return with_file_state(

@@ -302,7 +302,7 @@ def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
             .select("run_a", "topic_a", "run_b", "topic_b", "distance", (F.col("_rb") == 1).alias("mutual")))
 
 
-# -- reference statements (DuckDB) over the same tables ---------------------
+# -- DuckDB statements over the same tables ---------------------
 
 _RUN_CTES = """
 , fr AS (SELECT file_id, run_id, iteration FROM state_files),

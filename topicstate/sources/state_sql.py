@@ -2,7 +2,7 @@
 
 These common table expressions restate, independently of the Spark code, how
 raw lines are parsed and how a file's state is chosen.  Query modules append
-their own ``SELECT`` to ``FILE_STATE_CTES`` to get a reference statement for
+their own ``SELECT`` to ``FILE_STATE_CTES`` to get an independent statement of
 their result; tests run it in DuckDB over the same Parquet tables.
 """
 
