@@ -1,15 +1,8 @@
-import os
-
 import pytest
 
+from folders import data_folder
 from topicstate.session import build_session, ensure_local_checkpoint_dir
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(scale: str = "sf0.01") -> str:
-    return os.path.join(DATA_ROOT, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():

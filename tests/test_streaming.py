@@ -8,7 +8,7 @@ import time
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from folders import data_folder
 from duckdb_check import assert_same_rows
 from topicstate import api
 from topicstate.streaming import aggregates as A
