@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicstate.llm.staging import Staging
@@ -62,8 +62,9 @@ class Order(NamedTuple):
             outside = values >= self.size
         return values.astype(np.int64)
 
-    def shard_of(self, places: np.ndarray) -> np.ndarray:
-        return (places // -(-self.size // self.shards)).astype(np.int32)
+    def shard(self) -> Column:
+        """The shard of a ``place``."""
+        return F.floor(F.col("place") / -(-self.size // self.shards)).cast("int")
 
 
 def _records(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa.RecordBatch]:
@@ -85,9 +86,8 @@ def _records(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa.Rec
             places = order.places(ids, parts)
             bounds = pa.py_buffer(np.arange(len(rows) + 1, dtype=np.int32) * (STRIDE - 1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(order.shard_of(places)), pa.array(places), pa.array(ids), pa.array(parts),
-                 pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, bounds, pa.py_buffer(records)])],
-                names=["shard", "place", "id", "part", "record"])
+                [pa.array(places), pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, bounds, pa.py_buffer(records)])],
+                names=["place", "record"])
 
 
 def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -113,22 +113,21 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: st
         return pd.Series(order.places(ids.to_numpy(), parts.to_numpy()))
 
     named = F.coalesce("id", F.lit(low))
+    records = rows.select(named.alias("id"), "text").mapInArrow(lambda batches: _records(batches, order), "place long, record binary")
+    (records.repartition(order.shards, order.shard()).withColumn("shard", order.shard())
+     .sortWithinPartitions("shard", "place", "record")
+     .select("shard", F.col("record").cast("string").alias("value"))
+     .write.partitionBy("shard").option("lineSep", "\n").text(path))
+
     sequences = (sizes.filter("size > 0").select(named.alias("id"), "size", F.explode(F.sequence(F.lit(0), count - 1)).alias("part"))
-                 .withColumn("place", place("id", F.col("part").cast("long")))
-                 .withColumn("shard", F.floor(F.col("place") / -(-order.size // order.shards)).cast("int"))
-                 .withColumn("n_tokens", F.least(F.lit(LENGTH), F.col("size") - F.col("part") * LENGTH)))
-    in_shard = Window.partitionBy("shard").orderBy("place", "id", "part")
-    sequences = Staging(docs.sparkSession, "training-order").write(sequences.withColumn("record", F.row_number().over(in_shard) - 1))
+                 .select("id", "part", F.least(F.lit(LENGTH), F.col("size") - F.col("part") * LENGTH).alias("n_tokens"),
+                         place("id", F.col("part").cast("long")).alias("place")).withColumn("shard", order.shard()))
     firsts = sequences.groupBy("shard").count()
     firsts = firsts.select("shard", (F.sum("count").over(Window.orderBy("shard")) - F.col("count")).alias("first"))
-
-    records = rows.select(named.alias("id"), "text").mapInArrow(
-        lambda batches: _records(batches, order), "shard int, place long, id long, part long, record binary")
-    (records.repartition(order.shards, "shard").sortWithinPartitions("shard", "place", "id", "part")
-     .select("shard", F.col("record").cast("string").alias("value"))
-     .write.partitionBy("shard").option("lineSep", "\n").text(path))
-    return sequences.join(F.broadcast(firsts), "shard").select(
-        F.col("id").alias(id_column), "part", "n_tokens", (F.col("first") + F.col("record")).alias("slot"), "shard", "record")
+    # as the records sort: their bytes begin with the id, and those of negative ids come last
+    in_shard = Window.partitionBy("shard").orderBy("place", F.col("id") < 0, "id", "part", "n_tokens")
+    return (sequences.withColumn("record", F.row_number().over(in_shard) - 1).join(F.broadcast(firsts), "shard")
+            .select(F.col("id").alias(id_column), "part", "n_tokens", (F.col("first") + F.col("record")).alias("slot"), "shard", "record"))
 
 
 def document_training_order(spark: SparkSession, folder: str) -> DataFrame:
