@@ -30,7 +30,7 @@ SPACE = "▁"
 #: The score of two neighbours that make no piece.
 NEVER = float("-inf")
 #: Entries of each memory of earlier results, and the longest text remembered.
-REMEMBERED, LONGEST = 400_000, 40
+REMEMBERED, LONGEST = 150_000, 40
 #: Rows of a batch handled at once.
 PIECE = 256
 
