@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from topicstate.llm.staging import Staging
 
@@ -51,7 +52,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _likeliest_words(names: pd.Series, found: pd.Series) -> pd.Series:
     """Split each name by the words found in it, rows of ``start``, ``word`` and ``cost``; other letters cost most."""
     def split(name: str, words: Sequence) -> list[str]:
