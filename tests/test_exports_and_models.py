@@ -107,3 +107,20 @@ def test_fold_in_gives_distributions(spark, folder):
     listed = spark.read.parquet(f"{folder}/bundle_inputs.parquet").toPandas()
     pairs = set(map(tuple, listed[["bundle_id", "file_id"]].to_numpy()))
     assert not any((b, f) in pairs for b, f in got[["bundle_id", "file_id"]].drop_duplicates().to_numpy())
+
+
+def test_landed_totals_follow_late_rows_and_survive_a_stop(spark, tmp_path):
+    """A file that lands after its header, rows that land late, and a run that stopped halfway."""
+    from topicstate.plans import exports
+    from topicstate.sources import storage
+    from topicstate.sources.warehouse import StateWarehouse
+    from warehouse_builder import HEADER, Z0, Z1, write_folder
+
+    store = str(tmp_path / "totals")
+    columns = ["run_id", "topic_id", "token_id", "n_sum", "files"]
+    for first, second in (([*Z0[:4]], [HEADER]), (Z0, Z1[:3]), (Z0, Z1), (Z0, Z1)):
+        wh = StateWarehouse(spark, write_folder({1: (first, "none", "a"), 2: (second, "none", "b")}, {1: [1, 2]}))
+        got = exports.apply_landed_files(wh, store).select(columns).collect()
+        assert sorted(got) == sorted(exports.sufficient_statistics(wh).select(columns).collect())
+        unfinished = f"{store}/v={max(int(d[2:]) for d in storage.list_dirs(spark, store)) + 1}/counts"
+        spark.range(3).write.parquet(unfinished)

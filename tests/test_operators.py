@@ -55,13 +55,26 @@ def test_merges_do_not_depend_on_partitioning(spark):
         "file_id long, a long, b long, weight double")
     positions = spark.createDataFrame([(1, 0, 0), (1, 1, 1), (1, 2, 1), (1, 3, 3), (2, 0, 2)],
                                       "bundle_id long, position int, file_id long")
-    one = C.averaged_weights(weights.coalesce(1), positions, "a", "b", max_positions=4).collect()
-    many = C.averaged_weights(weights.repartition(13), positions, "a", "b", max_positions=4).collect()
+    one = C.averaged_weights(weights.coalesce(1), positions, "a", "b").collect()
+    many = C.averaged_weights(weights.repartition(13), positions, "a", "b").collect()
     listed = C.averaged_weights(weights.repartition(5), positions, "a", "b").collect()
     as_dict = lambda rows: {(r.bundle_id, r.a, r.b): r.weight for r in rows}
     assert as_dict(one) == as_dict(many) == as_dict(listed)
 
 
+@pytest.mark.parametrize("places", [[1, 2], [0, 7], list(range(3, 75))])
+@pytest.mark.parametrize("method", ["window", "broadcast"])
+def test_merge_follows_actual_positions(spark, places, method):
+    """Positions that don't start at 0, with gaps, and many of them; weights that don't sum to 1."""
+    weights = {(0, "x"): 3.0, (0, "y"): 1.0, (1, "x"): 0.5}
+    table = spark.createDataFrame([(f, 1, b, w) for (f, b), w in weights.items()], "file_id long, a long, b string, weight double")
+    listed = [(1, p, k % 2) for k, p in enumerate(places)]
+    positions = spark.createDataFrame(listed, "bundle_id long, position int, file_id long")
+    sums = {b: sum(weights.get((f, b), 0.0) for _, _, f in listed) for b in "xy"}
+    got = {r.b: r.weight for r in C.averaged_weights(table, positions, "a", "b", method=method).collect()}
+    assert got == pytest.approx({b: s / sum(sums.values()) for b, s in sums.items()})
+
+
 @pytest.mark.parametrize("line,expected", [
     ('0 NA 1 5 "new york" 3', ["0", "NA", "1", "5", "new york", "3"]),
     ('0 NA 1 5 "a""b" 3', ["0", "NA", "1", "5", 'a"b', "3"]),

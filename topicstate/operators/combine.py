@@ -4,8 +4,8 @@ A bundle is an ordered list of snapshot files (positions); a file listed twice
 counts twice and ``S`` is the number of positions.  Three merges disagree on
 purpose and all are kept:
 
-* **averaged**: ``sum_s w_s(a, b) / m(a)``, the mean of the per-position
-  weights over the ``m(a)`` positions that have ``a``;
+* **averaged**: ``sum_s w_s(a, b) / sum_s sum_b w_s(a, b)``, which for
+  normalised weights is their mean over the positions that have ``a``;
 * **pooled**: ``sum_s n_s(a, b) / sum_s n_s(a)``, counts pooled first, so
   larger snapshots weigh more;
 * **mean count**: ``sum_s n_s(a, b) / S``, the sufficient statistics, where a
@@ -36,55 +36,31 @@ def ordered_sum(order_col: str, value_col: str) -> Column:
     return F.aggregate(items, F.lit(0.0).cast("double"), lambda acc, x: acc + x["v"])
 
 
-# Bundles with at most this many positions fold their weights with one
-# conditional sum per position (a hash aggregation); longer lists use a
-# sorted list per pair.
-POSITION_COLUMNS_LIMIT = 64
-
-
-def position_fold(max_positions: int, order_col: str = "position", value_col: str = "weight") -> Column:
-    """The same ordered sum as ``ordered_sum`` for lists of at most
-    ``max_positions`` positions: each position's value is picked by a
-    conditional sum (one row per position, so it is exact) and the values are
-    added in position order.  All buffers are fixed-width, so Spark uses a hash
-    aggregation instead of a sort-based one."""
-    total = F.lit(0.0).cast("double")
-    for p in range(max_positions):
-        picked = F.sum(F.when(F.col(order_col) == p, F.col(value_col)))
-        total = total + F.coalesce(picked, F.lit(0.0))
-    return total
-
-
 def expand_to_positions(per_file: DataFrame, positions: DataFrame) -> DataFrame:
     """Repeat each per-file row for every bundle position listing its file."""
     return per_file.join(positions, "file_id", "inner")
 
 
 def averaged_weights(file_weights: DataFrame, positions: DataFrame, a: str, b: str,
-                     method: str = "window", presence_bound: int | None = None,
-                     max_positions: int | None = None) -> DataFrame:
-    """Average per-position weights of ``(a, b)`` over the positions having ``a``.
-
-    ``method="window"`` counts the positions per ``(bundle, a)`` with a window
-    and aggregates within the same partitioning (one shuffle; for documents).
-    ``method="broadcast"`` derives the counts from a small per-``a`` presence
-    table and broadcasts them (for topics, whose groups are huge)."""
+                     method: str = "window", presence_bound: int | None = None) -> DataFrame:
+    """Weights of ``(a, b)`` summed over a bundle's positions, whatever their
+    numbers, and divided by the sum over all ``b`` of the same ``a``.
+
+    For weights that sum to 1 in every snapshot this is their mean over the
+    positions having ``a``; pruned or unnormalised tables are rescaled.  Totals
+    are added as decimals, so they don't depend on the order of rows.
+    ``method="window"`` takes them within the same partitioning (for
+    documents), ``method="broadcast"`` from a small table with a row per ``a``
+    (for topics, whose groups are huge)."""
     pw = expand_to_positions(file_weights, positions)
-    if max_positions is not None and max_positions <= POSITION_COLUMNS_LIMIT:
-        fold = position_fold(max_positions)
-    else:
-        fold = ordered_sum("position", "weight")
+    merged = pw.groupBy("bundle_id", a, b).agg(ordered_sum("position", "weight").alias("_s"))
+    total = F.sum(F.col("_s").cast("decimal(38,18)"))
     if method == "window":
-        w = Window.partitionBy("bundle_id", a)
-        pw = pw.withColumn("_m", F.size(F.collect_set("position").over(w)))
-        merged = pw.groupBy("bundle_id", a, b).agg(fold.alias("_s"), F.max("_m").alias("_m"))
+        merged = merged.withColumn("_t", total.over(Window.partitionBy("bundle_id", a)))
     else:
-        presence = (pw.select("bundle_id", "position", a).distinct()
-                    .groupBy("bundle_id", a).agg(F.count(F.lit(1)).alias("_m")))
-        presence = broadcast_bounded(presence, presence_bound)
-        merged = (pw.groupBy("bundle_id", a, b).agg(fold.alias("_s"))
-                  .join(presence, ["bundle_id", a], "inner"))
-    return merged.select("bundle_id", a, b, (F.col("_s") / F.col("_m")).alias("weight"))
+        merged = merged.join(broadcast_bounded(merged.groupBy("bundle_id", a).agg(total.alias("_t")), presence_bound),
+                             ["bundle_id", a], "inner")
+    return merged.select("bundle_id", a, b, (F.col("_s") / F.col("_t").cast("double")).alias("weight"))
 
 
 def summed_counts(file_counts: DataFrame, positions: DataFrame, a: str, b: str, count_col: str = "n") -> DataFrame:

@@ -52,14 +52,13 @@ def top_tokens(weights: DataFrame, spellings: DataFrame, group_cols: list[str],
     scope is the group without the topic."""
     n_tokens = check_limit(n_tokens)
     scope = list(group_cols[:-1])
-    groups = weights.select(*group_cols).distinct()
     if n_tokens == 0:
+        groups = weights.select(*group_cols).distinct()
         return groups.select(*group_cols, F.lit("").alias("tokens"), F.lit(0.0).alias("alpha"))
     ranked = rank_by_weight(weights, group_cols, n_tokens, id_col)
     spelled = ranked.join(spellings.select(*scope, id_col, "token"), [*scope, id_col], "left")
     text = joined_tokens(spelled, group_cols)
-    return (groups.join(text, list(group_cols), "left")
-            .select(*group_cols, F.coalesce("tokens", F.lit("")).alias("tokens"), F.lit(0.0).alias("alpha")))
+    return text.select(*group_cols, "tokens", F.lit(0.0).alias("alpha"))
 
 
 def entropy(weights: DataFrame, group_cols: list[str], weight_col: str = "weight",

@@ -255,42 +255,39 @@ def sufficient_statistics(wh: StateWarehouse) -> DataFrame:
 
 
 def apply_landed_files(wh: StateWarehouse, store: str) -> DataFrame:
-    """Fold accepted files not yet applied into the running totals kept at
-    ``store`` and return the current totals.
+    """Bring the running totals kept at ``store`` up to date and return them.
 
-    The store holds numbered versions ``v=<n>`` of the totals and of the list
-    of applied files, each finished by a ``_SUCCESS`` marker; a run reads the
-    newest finished version and writes the next one.  A file already applied
-    is never counted again, so rerunning after a stop changes nothing."""
+    The store keeps topic-token counts per file, with the number of rows they
+    were taken from.  Files whose row count has changed since, because they are
+    new or rows landed late, are counted again; all others are taken over.  Each
+    run writes a new version ``v=<n>``, finished by a ``_SUCCESS`` marker; what a
+    stopped run left behind is passed over, so running again is always safe."""
     spark = wh.spark
-    versions = sorted(int(d.split("=")[1]) for d in storage.list_dirs(spark, store)
-                      if d.startswith("v=") and storage.exists(spark, f"{store}/{d}/_SUCCESS"))
+    found = {int(d.split("=")[1]): d for d in storage.list_dirs(spark, store) if d.startswith("v=")}
+    finished = [n for n, d in found.items() if storage.exists(spark, f"{store}/{d}/_SUCCESS")]
     files = accepted_files(wh)
-    if versions:
-        current = f"{store}/v={versions[-1]}"
-        applied = spark.read.parquet(f"{current}/applied")
-        totals = spark.read.parquet(f"{current}/totals")
-    else:
-        applied = files.limit(0)
-        totals = None
-    landed = files.join(applied.select("file_id"), "file_id", "left_anti")
-    if landed.count() == 0 and totals is not None:
-        return _with_means(totals, applied, wh)
-    state = W.canonical_columns(wh.state("topic", "typeindex")).join(wh.files_broadcast(landed), "file_id", "inner")
-    new_counts = W.pair_counts(state, list(B.TOPIC_TOKEN), group=["run_id"], count_col="n_sum")
-    merged = new_counts if totals is None else (
-        totals.unionByName(new_counts).groupBy("run_id", "topic_id", "token_id").agg(F.sum("n_sum").alias("n_sum")))
-    nxt = f"{store}/v={(versions[-1] + 1) if versions else 0}"
-    merged.write.parquet(f"{nxt}/totals")
-    applied.unionByName(landed.select(*applied.columns)).write.parquet(f"{nxt}/applied")
-    storage.write_marker(spark, f"{nxt}/_SUCCESS")
-    return _with_means(spark.read.parquet(f"{nxt}/totals"), spark.read.parquet(f"{nxt}/applied"), wh)
-
-
-def _with_means(totals: DataFrame, applied: DataFrame, wh: StateWarehouse) -> DataFrame:
-    per_run = broadcast_bounded(applied.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("files")),
-                                wh.file_count)
-    return (totals.join(per_run, "run_id")
+    state = W.canonical_columns(wh.state("topic", "typeindex"))
+    rows = (files.join(state.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")), "file_id", "left")
+            .select("file_id", "run_id", F.coalesce("rows", F.lit(0)).alias("rows")))
+    version = max(found, default=-1) + 1
+    counts = None
+    changed = files.select("file_id")
+    if finished:
+        last = f"{store}/v={max(finished)}"
+        same = rows.join(spark.read.parquet(f"{last}/applied"), ["file_id", "run_id", "rows"], "left_semi").select("file_id")
+        changed = files.join(same, "file_id", "left_anti").select("file_id")
+        counts = spark.read.parquet(f"{last}/counts").join(wh.files_broadcast(same), "file_id", "left_semi")
+    landed = W.pair_counts(state.join(wh.files_broadcast(changed), "file_id", "left_semi"), list(B.TOPIC_TOKEN),
+                           group=["file_id"], count_col="n")
+    target = f"{store}/v={version}"
+    rows.write.parquet(f"{target}/applied")
+    (landed if counts is None else counts.unionByName(landed)).write.parquet(f"{target}/counts")
+    storage.write_marker(spark, f"{target}/_SUCCESS")
+
+    applied = wh.files_broadcast(spark.read.parquet(f"{target}/applied"))
+    per_run = broadcast_bounded(applied.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("files")), wh.file_count)
+    return (spark.read.parquet(f"{target}/counts").join(applied.select("file_id", "run_id"), "file_id")
+            .groupBy("run_id", "topic_id", "token_id").agg(F.sum("n").alias("n_sum")).join(per_run, "run_id")
             .select("run_id", "topic_id", "token_id", "n_sum", "files", (F.col("n_sum") / F.col("files")).alias("n_z")))
 
 
@@ -324,7 +321,7 @@ def sufficient_statistics_export(wh: StateWarehouse) -> DataFrame:
 
 
 def export_pooled_tables(wh: StateWarehouse) -> DataFrame:
-    return export_pooled(wh, scratch_path(wh.spark, "pooled_exports", unique_folder_name("pooled")))
+    return export_pooled(wh, scratch_path(wh.spark, "pooled_exports"))
 
 
 def dictionary_roundtrip(wh: StateWarehouse) -> DataFrame:

@@ -209,7 +209,7 @@ def topic_similarity_across_files(wh: StateWarehouse) -> DataFrame:
     per token, which is the size of the result itself."""
     weights = file_topic_token_weights(wh)
     files = files_with_rows(wh)
-    pairs = wh.files_broadcast(_file_pairs(files))
+    pairs = broadcast_bounded(_file_pairs(files), wh.file_count ** 2)
     pa = weights.select(F.col("file_id").alias("file_a"), F.col("topic_id").alias("topic_a"), "token_id",
                         F.col("weight").alias("_p"))
     qb = weights.select(F.col("file_id").alias("file_b"), F.col("topic_id").alias("topic_b"), "token_id",
@@ -275,7 +275,7 @@ def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
                            group=["run_id"])
     weights = W.normalise(counts, ["run_id", "topic_id"], method="broadcast", totals_bound=wh.topic_slots)
     run_ids = weights.select(F.col("run_id").alias("file_id")).distinct()
-    pairs = wh.files_broadcast(_file_pairs(run_ids)).select(F.col("file_a").alias("run_a"),
+    pairs = broadcast_bounded(_file_pairs(run_ids), wh.file_count ** 2).select(F.col("file_a").alias("run_a"),
                                                             F.col("file_b").alias("run_b"))
     pa = weights.select(F.col("run_id").alias("run_a"), F.col("topic_id").alias("topic_a"), "token_id",
                         F.col("weight").alias("_p"))

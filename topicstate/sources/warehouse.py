@@ -78,9 +78,7 @@ class StateWarehouse:
                         F.sum(F.coalesce(F.col("n_topics"), F.lit(0)).cast("long")).alias("slots")).first()
         stats = {"file_count": int(row["files"]), "topic_slots": int(row["slots"] or 0),
                  "max_topics": int(self.runs.agg(F.max("n_topics")).first()[0] or 0),
-                 "position_count": self.table("bundle_inputs").count(),
-                 "max_bundle_size": int(self.table("bundle_inputs").groupBy("bundle_id").count()
-                                        .agg(F.max("count")).first()[0] or 0)}
+                 "position_count": self.table("bundle_inputs").count()}
         if key is not None:
             _DIMENSION_STATS[key] = stats
         return stats
@@ -105,10 +103,6 @@ class StateWarehouse:
         """Bundle lists: one row per (bundle_id, position) with its file."""
         return self.table("bundle_inputs").select("bundle_id", "position", "file_id")
 
-    @property
-    def max_bundle_size(self) -> int:
-        """Most positions in one bundle."""
-        return self._dimension_stats["max_bundle_size"]
 
     @property
     def position_count(self) -> int:

@@ -22,7 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicstate.sources import storage
 
-DEFAULT_DEDUP_DELAY = "1 day"
+# Rows load up to 20 days late; the keys of copies are remembered for longer,
+# so that no late row counts as expired.
+DEFAULT_DEDUP_DELAY = "30 days"
 
 
 def without_copies(rows: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
