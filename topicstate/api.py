@@ -12,7 +12,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import approx, bundles, exports, files, lines, models, neighbors, runs, streams
+from topicstate.plans import approx, bundles, exports, files, lines, merges, models, neighbors, runs, streams
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -101,6 +101,15 @@ sufficient_statistics_tables = _on_folder(exports.sufficient_statistics_export)
 dictionary_tsv_roundtrip = _on_folder(exports.dictionary_roundtrip)
 dictionary_upsert = _on_folder(exports.stored_dictionary_upsert)
 sufficient_statistics_upsert = _on_folder(exports.stored_sufficient_statistics)
+ordered_dictionary_export = _on_folder(exports.ordered_dictionary_export)
+state_file_export = _on_folder(exports.state_file_export)
+snapshot_file_scan = _on_folder(exports.snapshot_file_scan)
+
+# merges of weights of different origin
+merge_weight_tables = _on_folder(merges.merge_weight_tables)
+aligned_bundle_weights = _on_folder(merges.aligned_bundle_weights)
+topic_trends_by_year = _on_folder(merges.topic_trends_by_year)
+bundle_perplexity = _on_folder(merges.bundle_perplexity)
 
 # streams
 streaming_state_ingest = _on_folder(streams.streaming_state_ingest)

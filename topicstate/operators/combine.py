@@ -52,7 +52,11 @@ def averaged_weights(file_weights: DataFrame, positions: DataFrame, a: str, b: s
     ``method="window"`` takes them within the same partitioning (for
     documents), ``method="broadcast"`` from a small table with a row per ``a``
     (for topics, whose groups are huge)."""
-    pw = expand_to_positions(file_weights, positions)
+    return averaged_positions(expand_to_positions(file_weights, positions), a, b, method, presence_bound)
+
+
+def averaged_positions(pw: DataFrame, a: str, b: str, method: str = "window", presence_bound: int | None = None) -> DataFrame:
+    """``averaged_weights`` for weights that are already given per bundle position."""
     merged = pw.groupBy("bundle_id", a, b).agg(ordered_sum("position", "weight").alias("_s"))
     total = F.sum(F.col("_s").cast("decimal(38,18)"))
     if method == "window":
@@ -63,6 +67,20 @@ def averaged_weights(file_weights: DataFrame, positions: DataFrame, a: str, b: s
     return merged.select("bundle_id", a, b, (F.col("_s") / F.col("_t").cast("double")).alias("weight"))
 
 
+def merge_weight_tables(tables: DataFrame, a: str, b: str, group: tuple[str, ...] = (),
+                        totals_bound: int | None = None) -> DataFrame:
+    """Merge stacked weight tables of any origin and scale into one distribution per ``a``.
+
+    ``tables`` holds the rows of all tables, one below the other.  A pair's
+    weights are added up and divided by all weights of its ``a``, so pruned or
+    unnormalised tables still give shares that sum to 1, and a table that kept
+    more of ``a`` counts more.  The share is null where the total is 0."""
+    merged = tables.groupBy(*group, a, b).agg(F.sum("weight").alias("_s"))
+    totals = broadcast_bounded(merged.groupBy(*group, a).agg(F.sum("_s").alias("_t")), totals_bound)
+    share = F.col("_s") / F.nullif("_t", F.lit(0.0))
+    return merged.join(totals, [*group, a], "inner").select(*group, a, b, share.alias("weight"))
+
+
 def summed_counts(file_counts: DataFrame, positions: DataFrame, a: str, b: str, count_col: str = "n") -> DataFrame:
     """Counts of ``(a, b)`` summed over a bundle's positions."""
     pc = expand_to_positions(file_counts, positions)

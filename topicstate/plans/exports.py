@@ -18,10 +18,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from topicstate.operators import vocabulary as V
 from topicstate.operators import weights as W
+from topicstate.operators.ordering import dense_index
 from topicstate.operators.sizing import broadcast_bounded
 from topicstate.plans import bundles as B
 from topicstate.session import scratch_path
 from topicstate.sources import storage
+from topicstate.sources.snapshots import scan_stored_files
 from topicstate.sources.state_sql import with_file_state
 from topicstate.sources.tsv import read_tsv, unique_folder_name, write_tsv
 from topicstate.sources.warehouse import StateWarehouse
@@ -212,6 +214,53 @@ def dictionary_tsv_roundtrip(wh: StateWarehouse, target: str) -> DataFrame:
     return read_tsv(spark, folder, schema).select("bundle_id", "token_id", "token", "dfs")
 
 
+def ordered_dictionary(wh: StateWarehouse, target: str) -> DataFrame:
+    """Write each bundle's dictionary in order of first appearance and read it back.
+
+    One folder per bundle; its part files, by name, hold the rows in order.
+    ``row_index`` counts them from 0."""
+    folder = f"{target.rstrip('/')}/{unique_folder_name('ordered-dictionaries')}"
+    rows = wh.state("typeindex", "type").join(wh.positions_broadcast(), "file_id").where("typeindex is not null")
+    place = F.struct("position", "line_no")
+    entries = rows.groupBy("bundle_id", F.col("typeindex").alias("token_id")).agg(
+        F.min_by("type", F.when(F.col("type").isNotNull(), place)).alias("token"), F.min(place).alias("_first"))
+    # grows with the place of the first row; equal values are put in order by that place itself
+    lead = F.col("_first.position") + F.least(F.col("_first.line_no") / F.lit(float(1 << 41)), F.lit(1.0))
+    entries = _materialise(entries.withColumn("_lead", lead), f"{folder}/_entries")
+    indexed = dense_index(entries, ["bundle_id"], ["_lead", "_first"], "row_index", groups_bound=wh.position_count)
+    ordered = (indexed.select("bundle_id", "row_index", "token_id", "token", F.lit(0).alias("dfs"))
+               .repartitionByRange("bundle_id", "row_index").sortWithinPartitions("bundle_id", "row_index"))
+    write_tsv(ordered, f"{folder}/dictionary", partition_by=["bundle_id"])
+    schema = StructType([StructField("row_index", LongType()), *DICTIONARY_SCHEMA.fields, StructField("bundle_id", LongType())])
+    return read_tsv(wh.spark, f"{folder}/dictionary", schema).select("bundle_id", "row_index", "token_id", "token", "dfs")
+
+
+SNAPSHOT_HEADER = "#doc source pos typeindex type topic"
+
+
+def export_state_files(wh: StateWarehouse, target: str) -> DataFrame:
+    """Write file states as snapshot text in the sampler's layout, and return the lines.
+
+    ``text/file_id=N`` holds one snapshot; its part files, by name, are its text
+    in order.  ``left_out`` lists rows that the layout can't hold, with the
+    reason.  A null source is written as ``NA``."""
+    folder = f"{target.rstrip('/')}/{unique_folder_name('snapshots')}"
+    unfit = lambda c: (F.col(c) == "") | F.col(c).rlike("[ \\t\\r\\n]")
+    reason = (F.when(F.col("type").isNull(), "no type").when(F.col("topic").isNull(), "no topic")
+              .when(unfit("type"), "type empty or with white space").when(unfit("source"), "source empty or with white space"))
+    line = F.concat_ws(" ", "doc", F.coalesce("source", F.lit("NA")), "pos", "typeindex", "type", "topic")
+    rows = _materialise(wh.file_state.select("file_id", "line_no", reason.alias("reason"), line.alias("line")), f"{folder}/_rows")
+    rows.where("reason is not null").select("file_id", "line_no", "reason").write.parquet(f"{folder}/left_out")
+    kept = rows.where("reason is null").select("file_id", "line_no", "line")
+    numbered = dense_index(kept, ["file_id"], ["line_no"], "_i", groups_bound=wh.file_count)
+    headers = kept.select("file_id").distinct().select("file_id", F.lit(0).cast("long").alias("line_index"),
+                                                       F.lit(SNAPSHOT_HEADER).alias("line"))
+    lines = _materialise(numbered.select("file_id", (F.col("_i") + 1).alias("line_index"), "line").union(headers), f"{folder}/_lines")
+    (lines.repartitionByRange("file_id", "line_index").sortWithinPartitions("file_id", "line_index")
+     .select("file_id", "line").write.partitionBy("file_id").option("lineSep", "\n").text(f"{folder}/text"))
+    return lines
+
+
 # -- stored tables kept current --------------------------------------------
 
 
@@ -328,6 +377,22 @@ def dictionary_roundtrip(wh: StateWarehouse) -> DataFrame:
     return dictionary_tsv_roundtrip(wh, scratch_path(wh.spark, "dictionary_exports"))
 
 
+def ordered_dictionary_export(wh: StateWarehouse) -> DataFrame:
+    return ordered_dictionary(wh, scratch_path(wh.spark, "dictionary_exports"))
+
+
+def state_file_export(wh: StateWarehouse) -> DataFrame:
+    return export_state_files(wh, scratch_path(wh.spark, "snapshot_exports"))
+
+
+def snapshot_file_scan(wh: StateWarehouse) -> DataFrame:
+    """Numbered lines of all stored snapshot files; the refused ones are listed in ``refused`` beside the files."""
+    folder = scratch_path(wh.spark, unique_folder_name("stored-snapshots"))
+    lines, refused = scan_stored_files(wh.table("stored_snapshots"), f"{folder}/files")
+    refused.write.parquet(f"{folder}/refused")
+    return lines
+
+
 def stored_dictionary_upsert(wh: StateWarehouse) -> DataFrame:
     """Run the upsert job on a fresh stored table, twice (the second run must
     add nothing), and return the stored rows."""
@@ -363,3 +428,24 @@ SELECT run_id, topic AS topic_id, typeindex AS token_id, count(*) AS n_sum, any_
        count(*) / any_value(files) AS n_z
 FROM file_state JOIN acc USING (file_id) JOIN per_run USING (run_id)
 WHERE topic IS NOT NULL AND typeindex IS NOT NULL GROUP BY run_id, topic, typeindex""")
+
+ORDERED_DICTIONARY_SQL = with_file_state("""
+, entries AS (
+  SELECT bundle_id, typeindex AS token_id, min((position, line_no)) AS first_place,
+         arg_min(type, (position, line_no)) FILTER (WHERE type IS NOT NULL) AS token
+  FROM bundle_state GROUP BY ALL
+)
+SELECT bundle_id, row_number() OVER (PARTITION BY bundle_id ORDER BY first_place) - 1 AS row_index, token_id, token,
+       0::INTEGER AS dfs
+FROM entries""")
+
+STATE_FILE_EXPORT_SQL = with_file_state(r"""
+, kept AS (
+  SELECT *, coalesce(source, 'NA') AS named FROM file_state
+  WHERE type IS NOT NULL AND topic IS NOT NULL AND NOT regexp_matches(type, '^$|[ \t\r\n]')
+    AND NOT regexp_matches(coalesce(source, 'NA'), '^$|[ \t\r\n]')
+)
+SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS line_index,
+       doc || ' ' || named || ' ' || pos || ' ' || typeindex || ' ' || type || ' ' || topic AS line FROM kept
+UNION ALL
+SELECT DISTINCT file_id, 0, '#doc source pos typeindex type topic' FROM kept""")

@@ -262,8 +262,8 @@ def topic_correlation(wh: StateWarehouse) -> DataFrame:
 
 
 def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
-    """For every pair of runs, each topic of the first run matched to the
-    topic of the second run with the closest word distribution.
+    """For every two runs, in both directions, each topic of the first run
+    matched to the topic of the second run with the closest word distribution.
 
     A run's topic-word distribution pools the counts of all its files with
     rows.  Closeness is the Jensen-Shannon divergence in bits, computed on
@@ -294,6 +294,10 @@ def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
                        + F.coalesce("_t", F.lit(0.0)))
     scored = grid.select("run_a", "topic_a", "run_b", "topic_b",
                          F.least(F.greatest(js, F.lit(0.0)), F.lit(1.0)).alias("distance"))
+    scored = scored.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("_back"))
+    turned = lambda x, y: F.when(F.col("_back"), F.col(y)).otherwise(F.col(x)).alias(x)
+    scored = scored.select(turned("run_a", "run_b"), turned("topic_a", "topic_b"), turned("run_b", "run_a"),
+                           turned("topic_b", "topic_a"), "distance")
     best_b = Window.partitionBy("run_a", "run_b", "topic_a").orderBy("distance", "topic_b")
     best_a = Window.partitionBy("run_a", "run_b", "topic_b").orderBy("distance", "topic_a")
     ranked = (scored.withColumn("_ra", F.row_number().over(best_b))

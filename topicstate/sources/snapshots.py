@@ -15,11 +15,15 @@ runs on files exactly as on stored tables.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicstate.operators.ordering import dense_index
+from topicstate.sources import storage
 from topicstate.sources.warehouse import StateWarehouse
 
 CODECS = {".gz": "gzip", ".gzip": "gzip", ".bz2": "bzip2"}
@@ -44,6 +48,54 @@ def check_readable(path: str) -> None:
         raise ValueError(f"Spark skips files whose name starts with '_' or '.': {path}")
 
 
+def number_lines(scan: DataFrame, key: Column, name: str, files_bound: int | None = None) -> DataFrame:
+    """Lines of a text scan with ``line_no`` 0, 1, 2, ... in each file, named by ``key``.
+
+    ``_at`` grows with the place in the file also where a compressed file is one
+    single block, so that numbering a long file is split over tasks."""
+    placed = scan.select(key.alias(name), F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    in_task = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) / F.lit(float(1 << 33))
+    numbered = dense_index(placed.withColumn("_at", F.col("_block") + in_task), [name], ["_at", "_block", "_row"],
+                           "line_no", groups_bound=files_bound)
+    return numbered.select(name, "line_no", "line")
+
+
+def refusal(path: Column) -> Column:
+    """Why a stored file isn't read (null if it is)."""
+    return (F.when(F.lower(path).endswith(".zip"), "zip archive")
+            .when(path.rlike("(^|/)_"), "path part starting with an underscore"))
+
+
+def _place_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(folder)
+    for batch in batches:
+        for name, content in zip(batch["name"], batch["content"]):
+            with system.open_output_stream(f"{root}/{name.as_py()}", compression=None) as out:
+                out.write(content.as_buffer())
+        yield batch.select(["name"])
+
+
+def scan_stored_files(stored: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Put stored files (``stored_id, path, content``) into ``folder`` and read them as text.
+
+    ``folder`` must be new, a URI or an absolute path on storage that all machines
+    share.  Returns the numbered lines (``stored_id, line_no, line``) and the
+    refused files (``stored_id, path, reason``).  The path's extension, in any
+    case, tells the compression."""
+    spark = stored.sparkSession
+    suffix = F.regexp_extract(F.lower("path"), r"(\.gz|\.bz2)$", 1)
+    name = F.concat(F.col("stored_id").cast("string"), F.when(suffix == "", ".txt").otherwise(suffix))
+    storage.write_marker(spark, f"{folder}/_files")
+    readable = stored.where(refusal(F.col("path")).isNull() & F.col("content").isNotNull())
+    readable.select(name.alias("name"), "content").mapInArrow(
+        lambda batches: _place_files(batches, folder), "name string").agg(F.count("name")).first()
+    scan = spark.read.option("lineSep", "\n").text(folder)
+    stored_id = F.regexp_extract("_metadata.file_name", r"^(-?\d+)", 1).cast("long")
+    refused = stored.select("stored_id", "path", refusal(F.col("path")).alias("reason")).where("reason is not null")
+    return number_lines(scan, stored_id, "stored_id"), refused
+
+
 def read_snapshot_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(file_id, line_no, line, received_at) for the files in ``paths``;
     ``file_id`` is the 0-based position in the list."""
