@@ -92,6 +92,20 @@ def test_approximate_neighbours_recall(spark, folder):
         set(map(tuple, approx[["bundle_id", "document_id"]].drop_duplicates().to_numpy()))
 
 
+def test_approximate_neighbours_of_many_documents(spark):
+    """More cells than are looked into, and mixes that many documents share."""
+    rng = np.random.default_rng(5)
+    mixes = np.array([rng.multinomial(100, p) for p in rng.dirichlet([0.1] * 20, 4000)]) / 100
+    mixes[::5] = mixes[0]
+    vectors = spark.createDataFrame([(1, i, m.tolist()) for i, m in enumerate(mixes)], "bundle_id long, document_id long, vec array<double>")
+    got = PN.approx_neighbors(vectors, 5).toPandas().groupby("document_id").neighbor_id.apply(list)
+    likeness = np.sqrt(mixes) @ np.sqrt(mixes).T
+    np.fill_diagonal(likeness, -1)
+    exact = np.argsort(-likeness.round(12), axis=1, kind="stable")[:, :5]
+    assert len(got) == 4000 and got[0] == [5, 10, 15, 20, 25]
+    assert np.mean([len(set(got[i]) & set(exact[i])) / 5 for i in range(4000)]) >= 0.9
+
+
 def test_kmeans_assigns_nearest_centre(spark, folder):
     got = api.document_topic_kmeans(spark, folder).toPandas()
     docs = api.averaged_document_topic_weights(spark, folder).select("bundle_id", "document_id").distinct().count()
