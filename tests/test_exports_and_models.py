@@ -12,6 +12,7 @@ from duckdb_check import assert_same_rows, run_duckdb
 from topicstate import api
 from topicstate.plans import bundles as PB
 from topicstate.plans import exports as PE
+from topicstate.plans import models as PM
 from topicstate.plans import neighbors as PN
 from topicstate.session import checkpoint_dir
 from topicstate.sources.warehouse import StateWarehouse
@@ -106,11 +107,18 @@ def test_approximate_neighbours_of_many_documents(spark):
     assert np.mean([len(set(got[i]) & set(exact[i])) / 5 for i in range(4000)]) >= 0.9
 
 
-def test_kmeans_assigns_nearest_centre(spark, folder):
-    got = api.document_topic_kmeans(spark, folder).toPandas()
-    docs = api.averaged_document_topic_weights(spark, folder).select("bundle_id", "document_id").distinct().count()
-    assert len(got) == docs
-    assert got.cluster.between(0, 7).all() and (got.distance >= 0).all()
+def test_kmeans_assigns_nearest_centre(spark):
+    """At the end each centre is the mean of its cluster, and no other centre is nearer."""
+    rng = np.random.default_rng(2)
+    mixes = rng.dirichlet([0.2] * 5, 200)
+    vectors = spark.createDataFrame([(1, i, m.tolist()) for i, m in enumerate(mixes)], "bundle_id long, document_id long, vec array<double>")
+    got = PM.kmeans(vectors, 4, iterations=60).toPandas().sort_values("document_id")
+    clusters = got.cluster.to_numpy()
+    assert sorted(set(clusters)) == [0, 1, 2, 3]
+    centres = np.array([mixes[clusters == c].mean(axis=0) for c in range(4)])
+    distances = np.linalg.norm(mixes[:, None] - centres, axis=2)
+    assert (distances.argmin(axis=1) == clusters).all()
+    assert np.allclose(got.distance, distances.min(axis=1), atol=1e-9)
 
 
 def test_fold_in_gives_distributions(spark, folder):
