@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from topicstate.functions import parsing as P
 from topicstate.operators import combine as C
 from topicstate.operators import weights as W
-from topicstate.operators.ordering import dense_index
+from topicstate.operators.ordering import combined_lead, dense_index
 
 
 @pytest.mark.parametrize("bucket_rows", [7, 1000])
@@ -96,3 +96,12 @@ def test_whitespace_split_and_integers(spark):
     values = ["7", "-3", "+4", "007", "5\r", " 5", "x", "", "99999999999999999999"]
     ints = spark.createDataFrame([(v,) for v in values], "v string").select(P.parse_long(F.col("v")).alias("n"))
     assert [r.n for r in ints.collect()] == [7, -3, 4, 7, None, None, None, None, None]
+
+
+def test_one_topic_is_numbered_in_several_buckets(spark):
+    rows = spark.range(4000).selectExpr("1 AS g", "CAST(id % 2 AS int) AS topic_id", "(id * 7919) % 4000 AS token_id")
+    leading = rows.withColumn("_lead", combined_lead(F.col("topic_id"), F.col("token_id")))
+    assert leading.where("topic_id = 1").select("_lead").distinct().count() > 1000
+    got = dense_index(leading, ["g"], ["_lead", "topic_id", "token_id"], "i", bucket_rows=100).orderBy("i").collect()
+    assert [r.i for r in got] == list(range(4000))
+    assert [(r.topic_id, r.token_id) for r in got] == sorted((r.topic_id, r.token_id) for r in got)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicstate.operators import combine as C
 from topicstate.operators import vocabulary as V
 from topicstate.operators import weights as W
-from topicstate.operators.ordering import dense_index
+from topicstate.operators.ordering import combined_lead, dense_index
 from topicstate.operators.sizing import broadcast_bounded
 from topicstate.operators.topics import check_limit, entropy, rank_by_weight, top_ranked, top_tokens
 from topicstate.sources.state_sql import with_file_state
@@ -122,8 +122,10 @@ def pruned_averaged_topic_token_weights(wh: StateWarehouse, min_weight: float =
 
 
 def indexed_weights(wh: StateWarehouse, weights: DataFrame, a: str, b: str) -> DataFrame:
-    """Weights or counts with a 0-based row number per bundle in (a, b) order."""
-    indexed = dense_index(weights, ["bundle_id"], [a, b], "row_index", groups_bound=wh.position_count)
+    """Weights or counts with a 0-based row number per bundle in (a, b) order.
+    A topic with a large vocabulary is numbered by several tasks."""
+    indexed = dense_index(weights.withColumn("_lead", combined_lead(F.col(a), F.col(b))), ["bundle_id"], ["_lead", a, b],
+                          "row_index", groups_bound=wh.position_count)
     return indexed.select("bundle_id", "row_index", *[c for c in weights.columns if c != "bundle_id"])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from topicstate.operators import vocabulary as V
 from topicstate.operators import weights as W
-from topicstate.operators.ordering import dense_index
+from topicstate.operators.ordering import combined_lead, dense_index
 from topicstate.operators.sizing import broadcast_bounded
 from topicstate.plans import bundles as B
 from topicstate.session import scratch_path
@@ -224,8 +224,7 @@ def ordered_dictionary(wh: StateWarehouse, target: str) -> DataFrame:
     place = F.struct("position", "line_no")
     entries = rows.groupBy("bundle_id", F.col("typeindex").alias("token_id")).agg(
         F.min_by("type", F.when(F.col("type").isNotNull(), place)).alias("token"), F.min(place).alias("_first"))
-    # grows with the place of the first row; equal values are put in order by that place itself
-    lead = F.col("_first.position") + F.least(F.col("_first.line_no") / F.lit(float(1 << 41)), F.lit(1.0))
+    lead = combined_lead(F.col("_first.position"), F.col("_first.line_no"))
     entries = _materialise(entries.withColumn("_lead", lead), f"{folder}/_entries")
     indexed = dense_index(entries, ["bundle_id"], ["_lead", "_first"], "row_index", groups_bound=wh.position_count)
     ordered = (indexed.select("bundle_id", "row_index", "token_id", "token", F.lit(0).alias("dfs"))
