@@ -32,8 +32,8 @@ LENGTH, STRIDE, SHARD = 512, 8 + 4 + 2 + 512 + 1, 65_536
 #: Ids are told apart up to this range; beyond, some share their places and are ordered by id.
 IDS = 1 << 40
 ROUNDS = 4
-#: Rows of a batch handled at once.
-PIECE = 256
+#: Texts handled at once, and records handed on at once, about.
+PIECE, BATCH = 256, 4096
 
 
 class Order(NamedTuple):
@@ -62,9 +62,52 @@ class Order(NamedTuple):
             outside = values >= self.size
         return values.astype(np.int64)
 
+    @property
+    def width(self) -> int:
+        """Places of one shard."""
+        return -(-self.size // self.shards)
+
     def shard(self) -> Column:
         """The shard of a ``place``."""
-        return F.floor(F.col("place") / -(-self.size // self.shards)).cast("int")
+        return F.expr(f"place div {self.width}L").cast("int")
+
+
+def _packed(places: np.ndarray, records: np.ndarray, width: int) -> pa.RecordBatch:
+    """Records that go to the same shard, compressed together; each follows its place."""
+    shards = places // width
+    order = np.argsort(shards, kind="stable")
+    rows = np.hstack((places.astype(np.int64).view(np.uint8).reshape(-1, 8), records))[order]
+    shards, firsts = np.unique(shards[order], return_index=True)
+    codec = pa.Codec("zstd")
+    blocks = [codec.compress(np.ascontiguousarray(part), asbytes=True) for part in np.split(rows, firsts[1:])] if len(rows) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards, pa.int32()), pa.array(np.diff(np.append(firsts, len(rows))), pa.int32()), pa.array(blocks, pa.binary())],
+        names=["shard", "count", "block"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of all blocks, small blocks joined into batches."""
+    codec, line = pa.Codec("zstd"), 8 + STRIDE - 1
+    waiting, held = [], 0
+    for batch in batches:
+        for shard, count, block in zip(*(batch[c] for c in ("shard", "count", "block"))):
+            number = count.as_py()
+            rows = np.frombuffer(codec.decompress(block.as_buffer(), number * line), np.uint8).reshape(number, line)
+            places = np.ascontiguousarray(rows[:, :8]).view(np.int64).ravel()
+            waiting.append(pa.RecordBatch.from_arrays([pa.repeat(shard, number), pa.array(places), _binary(rows[:, 8:])],
+                                                      names=["shard", "place", "record"]))
+            held += number
+            if held >= BATCH:
+                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                waiting, held = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Rows of bytes as an Arrow column."""
+    bounds = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
 def _records(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa.RecordBatch]:
@@ -83,11 +126,7 @@ def _records(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa.Rec
                 records[:, column : column + values.itemsize] = values.view(np.uint8).reshape(-1, values.itemsize)
             for k, (begin, size) in enumerate(zip((offsets[rows] + parts * LENGTH).tolist(), filled.tolist())):
                 records[k, 14 : 14 + size] = data[begin : begin + size]
-            places = order.places(ids, parts)
-            bounds = pa.py_buffer(np.arange(len(rows) + 1, dtype=np.int32) * (STRIDE - 1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(places), pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, bounds, pa.py_buffer(records)])],
-                names=["place", "record"])
+            yield _packed(order.places(ids, parts), records, order.width)
 
 
 def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -113,8 +152,9 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: st
         return pd.Series(order.places(ids.to_numpy(), parts.to_numpy()))
 
     named = F.coalesce("id", F.lit(low))
-    records = rows.select(named.alias("id"), "text").mapInArrow(lambda batches: _records(batches, order), "place long, record binary")
-    (records.repartition(order.shards, order.shard()).withColumn("shard", order.shard())
+    blocks = rows.select(named.alias("id"), "text").mapInArrow(
+        lambda batches: _records(batches, order), "shard int, count int, block binary")
+    (blocks.repartition(order.shards, "shard").mapInArrow(_unpacked, "shard int, place long, record binary")
      .sortWithinPartitions("shard", "place", "record")
      .select("shard", F.col("record").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\n").text(path))
