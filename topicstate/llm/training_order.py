@@ -29,6 +29,8 @@ from topicstate.llm.word_hashes import mix, text_bytes
 
 #: Tokens of a sequence, bytes of its record, and sequences of a shard, about.
 LENGTH, STRIDE, SHARD = 512, 8 + 4 + 2 + 512 + 1, 65_536
+#: Each shard has its own task, up to this many; beyond, a task writes several, one after another.
+TASKS = 50_000
 #: Ids are told apart up to this range; beyond, some share their places and are ordered by id.
 IDS = 1 << 40
 ROUNDS = 4
@@ -154,7 +156,7 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: st
     named = F.coalesce("id", F.lit(low))
     blocks = rows.select(named.alias("id"), "text").mapInArrow(
         lambda batches: _records(batches, order), "shard int, count int, block binary")
-    (blocks.repartition(order.shards, "shard").mapInArrow(_unpacked, "shard int, place long, record binary")
+    (blocks.repartitionById(min(order.shards, TASKS), F.col("shard")).mapInArrow(_unpacked, "shard int, place long, record binary")
      .sortWithinPartitions("shard", "place", "record")
      .select("shard", F.col("record").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\n").text(path))
