@@ -4,6 +4,9 @@ Each function here takes a ``SparkSession`` and the folder holding the stored
 tables (``<folder>/<table>.parquet``), plus optional parameters, and returns
 the lazy result DataFrame.  They are thin: the work is in ``topicstate.plans``
 (query shapes) and ``topicstate.operators`` (reusable DataFrame operators).
+
+``state_table`` names a state table that ``ingest_state_lines(..., store=...)``
+keeps; with it, file states are read from there, without removing copies again.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from topicstate.plans import approx, bundles, exports, files, lines, merges, models, neighbors, runs, streams
+from topicstate.sources.state_store import StoredStateWarehouse
 from topicstate.sources.warehouse import StateWarehouse
 
 
 def _on_folder(plan):
     @functools.wraps(plan)
-    def run(spark: SparkSession, folder: str, **params) -> DataFrame:
-        return plan(StateWarehouse(spark, folder), **params)
+    def run(spark: SparkSession, folder: str, state_table: str | None = None, **params) -> DataFrame:
+        wh = StoredStateWarehouse(spark, folder, state_table) if state_table else StateWarehouse(spark, folder)
+        return plan(wh, **params)
     return run
 
 

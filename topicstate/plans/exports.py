@@ -277,11 +277,12 @@ def upsert_dictionary_table(wh: StateWarehouse, table_path: str) -> int:
     if not storage.exists(spark, table_path):
         wh.table("token_dictionary").select("token_id", "token", F.col("dfs").cast("int")).write.parquet(table_path)
     stored = spark.read.parquet(table_path)
-    additions = _materialise(V.dictionary_additions(stored, wh.state("typeindex", "type")),
-                             scratch_path(spark, unique_folder_name("dictionary-additions")))
+    scratch = scratch_path(spark, unique_folder_name("dictionary-additions"))
+    additions = _materialise(V.dictionary_additions(stored, wh.state("typeindex", "type")), scratch)
     added = additions.count()
     if added:
         additions.write.mode("append").parquet(table_path)
+    storage.remove_own_folder(spark, scratch)
     return added
 
 
@@ -392,22 +393,16 @@ def snapshot_file_scan(wh: StateWarehouse) -> DataFrame:
     return lines
 
 
-def stored_dictionary_upsert(wh: StateWarehouse) -> DataFrame:
-    """Run the upsert job on a fresh stored table, twice (the second run must
-    add nothing), and return the stored rows."""
-    path = scratch_path(wh.spark, unique_folder_name("dictionary"))
+def stored_dictionary_upsert(wh: StateWarehouse, store: str | None = None) -> DataFrame:
+    """Bring the dictionary stored at ``store`` up to date and return it; without ``store`` a new one is begun."""
+    path = store or scratch_path(wh.spark, unique_folder_name("dictionary"))
     upsert_dictionary_table(wh, path)
-    if upsert_dictionary_table(wh, path) != 0:
-        raise RuntimeError("dictionary upsert is not idempotent")
     return wh.spark.read.parquet(path)
 
 
-def stored_sufficient_statistics(wh: StateWarehouse) -> DataFrame:
-    """Apply every landed file to a fresh running-totals store, apply again
-    (a no-op), and return the totals."""
-    store = scratch_path(wh.spark, unique_folder_name("sufficient-statistics"))
-    apply_landed_files(wh, store)
-    return apply_landed_files(wh, store)
+def stored_sufficient_statistics(wh: StateWarehouse, store: str | None = None) -> DataFrame:
+    """Bring the running totals at ``store`` up to date and return them; without ``store`` new ones are begun."""
+    return apply_landed_files(wh, store or scratch_path(wh.spark, unique_folder_name("sufficient-statistics")))
 
 
 # -- DuckDB statements over the same tables ---------------------

@@ -65,13 +65,16 @@ def pruned_document_topic_weights(wh: StateWarehouse, min_weight: float = 0.001)
 
 
 def pruned_topic_type_weights(wh: StateWarehouse, min_weight: float = 0.001) -> DataFrame:
-    """Topic word distributions over file-local type ids, pruned, not rescaled."""
-    encoded = V.encode_tokens(wh.state("type"), wh.file_count)
-    topics = wh.state("topic").where(F.col("topic").isNotNull()).select("file_id", "line_no",
-                                                                      F.col("topic").alias("topic_id"))
-    state = encoded.join(topics, ["file_id", "line_no"], "inner")
-    weights = W.conditional_weights(state, "topic_id", "type_id", method="broadcast", totals_bound=wh.topic_slots)
-    return W.prune_weights(weights, min_weight).select("file_id", "topic_id", "type_id", "weight")
+    """Topic word distributions over file-local type ids, pruned, not rescaled.
+
+    Rows are counted per topic and type first; type ids are joined to the counts."""
+    counts = (wh.state("type", "topic").where(F.col("type").isNotNull())
+              .groupBy("file_id", F.col("type").alias("token"), F.col("topic").alias("topic_id"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("line_no")))
+    types = V.file_types(counts.withColumnRenamed("token", "type"), wh.file_count).select("file_id", "token", "type_id")
+    weights = W.normalise(counts.where(F.col("topic_id").isNotNull()), ["file_id", "topic_id"], method="broadcast",
+                          totals_bound=wh.topic_slots)
+    return W.prune_weights(weights, min_weight).join(types, ["file_id", "token"]).select("file_id", "topic_id", "type_id", "weight")
 
 
 def encode_tokens(wh: StateWarehouse) -> DataFrame:
