@@ -167,6 +167,20 @@ def test_fluent_text_scores_above_shuffled(spark, docs, empty):
     assert MS.score_words(empty, MS.learn_words(empty)).count() == 0
 
 
+def test_each_word_has_its_own_probability(spark, monkeypatch):
+    rng = random.Random(8)
+    scorer = MS.learn_words(spark.createDataFrame([(prose(100, rng),) for _ in range(200)], "text string"))
+    words = sorted(set(WORDS)) + ["neverseen"]
+    rows = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    got = {r.doc_id: r.log_probability for r in MS.score_words(rows, scorer).collect()}
+    unseen = got.pop(len(words) - 1)
+    assert 0.9 < sum(map(np.exp, got.values())) <= 1 + 1e-6 and unseen < min(got.values())
+    monkeypatch.setattr(MS, "HELD", 1)
+    joined = MS.score_words(rows, MS.learn_words(spark.createDataFrame([(" ".join(words[:-1]),)], "text string")))
+    assert sum(np.exp(r.log_probability) for r in joined.filter(F.col("doc_id") < len(words) - 1).collect()) <= 1 + 1e-6
+    assert MS.class_count(100) < MS.class_count(10**7) < MS.class_count(10**9)
+
+
 def test_training_order_reads_back(docs, texts, empty, tmp_path, monkeypatch):
     monkeypatch.setattr(TO, "SHARD", 300)
     rows = TO.write_training_order(docs, f"{tmp_path}/out", key=3).collect()

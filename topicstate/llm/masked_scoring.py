@@ -4,7 +4,9 @@ A small network predicts every word from the two words on either side, never fro
 itself.  The sum of the logarithms of these conditional probabilities is the
 text's pseudo-log-likelihood; per word, it tells fluent text from noise.
 
-Common words are counted over all documents; the rest fall into groups by hash.
+All words are counted.  Common words have a class of their own, the rest fall into
+groups by hash; the more different words there are, the more classes.  A grouped
+word's probability is that of its group times its share of the group's occurrences.
 Every task trains the network in numpy on masked positions of its own documents,
 and the results are averaged by tree, weighted by positions.  Rounds use
 different documents, so after the last each has been seen once.
@@ -12,19 +14,23 @@ different documents, so after the last each has been seen once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicstate.llm.staging import Staging
 from topicstate.llm.word_hashes import mix, random_words, word_hashes
 
-#: Words with a class of their own, all classes, and numbers of a hidden state.
-COMMON, CLASSES, WIDTH = 192, 256, 24
+#: Fewest classes, and numbers of a hidden state.
+CLASSES, WIDTH = 256, 24
+#: Tasks hold the counts of words that are more than one in so many; those of rarer words are joined.
+HELD = 1 << 22
 #: Places around the predicted word.
 AROUND = (-2, -1, 1, 2)
 #: One in so many positions is masked in training; rounds of averaging.
@@ -33,6 +39,11 @@ MASKED, ROUNDS = 8, 2
 CHUNK, PIECE, FAN = 4096, 256, 64
 
 
+def class_count(vocabulary: int) -> int:
+    """Classes for so many different words; a quarter of them are groups."""
+    return max(CLASSES, math.isqrt(vocabulary) // 4)
+
+
 class Network(NamedTuple):
     """Inputs per place and class (the last class is "no word"), outputs, and output biases."""
 
@@ -43,9 +54,10 @@ class Network(NamedTuple):
     @classmethod
     def start(cls, counts: np.ndarray) -> Network:
         """Small fixed weights, and biases that give each class its frequency."""
+        classes = len(counts)
         draw = lambda n, seed: (random_words(n, seed) >> np.uint64(40)).astype(np.float32) / 2**24 - 0.5
-        return cls(draw(len(AROUND) * (CLASSES + 1) * WIDTH, 11).reshape(len(AROUND), CLASSES + 1, WIDTH) * 0.2,
-                   draw(WIDTH * CLASSES, 12).reshape(WIDTH, CLASSES) * 0.2,
+        return cls(draw(len(AROUND) * (classes + 1) * WIDTH, 11).reshape(len(AROUND), classes + 1, WIDTH) * 0.2,
+                   draw(WIDTH * classes, 12).reshape(WIDTH, classes) * 0.2,
                    np.log((counts + 1) / (counts + 1).sum()).astype(np.float32))
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
@@ -87,21 +99,24 @@ class Network(NamedTuple):
         return Network(*(p.reshape(w.shape) for p, w in zip(parts, self)))
 
 
-def word_classes(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of each word, classes around it, and index of each row's first word.
+def word_classes(texts: pa.Array, common: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Class of each word, classes around it, index of each row's first word, and the words' hashes.
 
     ``common`` holds the sorted hashes of the words with a class of their own.
+    The last quarter of the classes are groups.
     """
     hashes, rows = word_hashes(texts)
+    groups = classes // 4
     place = np.searchsorted(common, hashes)
     found = np.append(common, np.uint64(0))[place] == hashes
-    words = np.where(found & (place < len(common)), place, COMMON + (hashes % np.uint64(CLASSES - COMMON)).astype(np.int64))
+    group = ((hashes >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+    words = np.where(found & (place < len(common)), place, classes - groups + group)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    around = np.full((len(AROUND), len(words)), CLASSES)
+    around = np.full((len(AROUND), len(words)), classes)
     for k, step in enumerate(AROUND):
         at, to = (slice(-step, None), slice(None, step)) if step < 0 else (slice(None, -step), slice(step, None))
-        around[k][at] = np.where(row[at] == row[to], words[to], CLASSES)
-    return words, around, rows
+        around[k][at] = np.where(row[at] == row[to], words[to], classes)
+    return words, around, rows, hashes
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +145,7 @@ def _trained(batches: Iterator[pa.RecordBatch], network: Network, common: np.nda
         learned, waiting, kept = learned + len(words), [], 0
 
     for piece in _pieces(batches):
-        words, around, _ = word_classes(piece["text"], common)
+        words, around, *_ = word_classes(piece["text"], common, len(network.bias))
         masked = np.flatnonzero(mix(np.arange(len(words), dtype=np.uint64)) % np.uint64(MASKED) == 0)
         waiting.append((around[:, masked], words[masked]))
         kept += len(masked)
@@ -155,10 +170,19 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Scorer(NamedTuple):
-    """A trained network and the hashes of its common words."""
+    """A trained network, the hashes of its common words, and how often each word occurs.
+
+    ``totals`` has the occurrences of each group, ``held`` the sorted hashes of
+    frequent words and ``held_counts`` their counts; ``counts`` has all ``vocabulary`` words.
+    """
 
     network: Network
     common: np.ndarray
+    totals: np.ndarray
+    held: np.ndarray
+    held_counts: np.ndarray
+    counts: DataFrame
+    vocabulary: int
 
 
 def learn_words(docs: DataFrame, text_column: str = "text") -> Scorer:
@@ -171,12 +195,24 @@ def learn_words(docs: DataFrame, text_column: str = "text") -> Scorer:
     texts = docs.select(F.col(f"`{text_column}`").alias("text"))
     schema = "positions long, weights array<double>"
     counts = staging.write(texts.mapInArrow(_counted, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
-    top = counts.orderBy(F.desc("count"), "word").limit(COMMON).toPandas()
-    common = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
-    start = np.zeros(CLASSES)
-    start[np.searchsorted(common, top["word"].to_numpy(np.int64).view(np.uint64))] = top["count"]
-    rest = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0] - start.sum()
-    start[COMMON:] = rest / (CLASSES - COMMON)
+    vocabulary, occurrences = counts.agg(F.count("word"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    classes = class_count(vocabulary)
+    groups = classes // 4
+    hashes = lambda table: table["word"].to_numpy(np.int64).view(np.uint64)
+
+    top = counts.orderBy(F.desc("count"), "word").limit(classes - groups).toPandas()
+    common = np.sort(hashes(top))
+    start = np.zeros(classes)
+    start[np.searchsorted(common, hashes(top))] = top["count"]
+    group = F.shiftrightunsigned("word", 32) % groups
+    totals = np.zeros(groups)
+    for row in counts.groupBy(group.alias("group")).agg(F.sum("count").alias("count")).collect():
+        totals[row["group"]] = row["count"]
+    np.subtract.at(totals, ((hashes(top) >> np.uint64(32)) % np.uint64(groups)).astype(np.int64), top["count"].to_numpy(np.float64))
+    start[classes - groups :] = totals
+    held = counts.filter(F.col("count") > occurrences / HELD).toPandas()
+    order = np.argsort(hashes(held))
+
     network = Network.start(start)
     for turn in range(ROUNDS):
         own = texts.filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
@@ -188,25 +224,46 @@ def learn_words(docs: DataFrame, text_column: str = "text") -> Scorer:
         total = models.first()
         if total:
             network = network.unpacked(np.array(total["weights"]) / total["positions"])
-    return Scorer(network, common)
+    return Scorer(network, common, totals, hashes(held)[order], held["count"].to_numpy(np.float64)[order], counts, vocabulary)
 
 
 def score_words(docs: DataFrame, scorer: Scorer, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, ``n_words``, ``log_probability`` (sum over all words) and ``mean_log_probability`` of each row.
 
     The whole text counts.  Null and blank texts have a sum of 0 and no mean.
+    Words that the scorer has never seen share one occurrence in each group; each
+    gets the part it would have if there were as many of them as known words.
     """
+    network, common, totals, held, held_counts, counts, vocabulary = scorer
+    held_logs, group_logs, classes = np.log(held_counts), np.log(totals + 1), len(network.bias)
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
         for piece in _pieces(batches):
-            words, around, rows = word_classes(piece["text"], scorer.common)
-            sums = np.concatenate(([0.0], np.cumsum(scorer.network.log_probabilities(around, words))))
-            yield pa.RecordBatch.from_arrays([piece["id"], pa.array(np.diff(rows)), pa.array(np.diff(sums[rows]))],
-                                             names=["id", "n_words", "log_probability"])
+            words, around, rows, hashes = word_classes(piece["text"], common, classes)
+            logs = network.log_probabilities(around, words)
+            grouped = np.flatnonzero(words >= classes - len(totals))
+            place = np.searchsorted(held, hashes[grouped])
+            known = np.append(held, np.uint64(0))[place] == hashes[grouped]
+            known &= place < len(held)
+            logs[grouped] -= group_logs[words[grouped] - (classes - len(totals))]
+            logs[grouped[known]] += held_logs[place[known]]
+            rare = grouped[~known]
+            sums = np.concatenate(([0.0], np.cumsum(logs)))
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, rows), pa.int32()), pa.array(hashes[rare].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + piece.num_rows)), piece["id"], pa.array(np.diff(rows)),
+                                              pa.array(np.diff(sums[rows])), lists], names=["row", "id", "n_words", "part", "rare"])
+            row += piece.num_rows
 
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    schema = rows.select("id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_probability")).schema
-    scores = rows.mapInArrow(scored, schema)
-    return scores.withColumn("mean_log_probability", F.try_divide("log_probability", "n_words")).withColumnRenamed("id", id_column)
+    schema = rows.select(F.lit(0).cast("long").alias("row"), "id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("part"),
+                         F.array(F.lit(0).cast("long")).alias("rare")).schema
+    parts = Staging(docs.sparkSession, "word-scores").write(rows.mapInArrow(scored, schema))
+    rare = parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    logs = rare.groupBy("row").agg(F.sum(F.coalesce(F.ln("count"), F.lit(-math.log(vocabulary + 1)))).alias("logs"))
+    scores = parts.join(logs, "row", "left").select(
+        F.col("id").alias(id_column), "n_words", (F.col("part") + F.coalesce("logs", F.lit(0.0))).alias("log_probability"))
+    return scores.withColumn("mean_log_probability", F.try_divide("log_probability", "n_words"))
 
 
 def document_word_scores(spark: SparkSession, folder: str) -> DataFrame:
