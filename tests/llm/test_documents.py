@@ -209,6 +209,15 @@ def test_benchmark_passages_are_found(spark, docs, empty):
     assert BL.benchmark_leaks(docs, benchmark.limit(0)).count() == 0 and BL.without_leaks(empty, benchmark).count() == 0
 
 
+def test_quotes_are_found_wherever_they_begin(spark):
+    rng = random.Random(7)
+    item = prose(70, rng)
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    rows = [(k, f"{prose(30, rng)} {item[k : k + 100]} {prose(30, rng)}") for k in range(0, len(item) - 100, 3)]
+    found = BL.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == [k for k, _ in rows]
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>if (a < b) "<p>no</p>"</script></head><body class="no-sidebar"><header>Site</header>
       <div class="menu"><a href="/">Home</a></div><div id="main"><h1>Ti&amp;tle</h1><p>One, <b>t</b>wo,

@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 from topicstate.llm.word_hashes import random_words, text_bytes
 
 #: Bytes of a q-gram, of a window and between windows; edits allowed per byte; shared q-grams needed at least.
-Q, WINDOW, STEP, EDITS, LEAST = 10, 100, 50, 0.08, 8
+#: A quote as long as a window begins at most half a step from one, which costs half the allowed edits.
+Q, WINDOW, STEP, EDITS, LEAST = 10, 100, 8, 0.08, 8
 #: Shorter benchmark texts are too common to prove a leak.
 SHORTEST = 40
 #: Benchmark bytes that tasks search for at once; more take further passes.
-BLOCK = 16_000_000
+BLOCK = 2_000_000
 #: Rows of a batch handled at once.
 PIECE = 256
+#: Stretches aligned at once.
+ALIGNED = 1 << 14
 FILTER_BITS = 22
 
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -86,17 +89,17 @@ def build_windows(items: list[tuple[int, str]]) -> Windows:
     return Windows(np.array(owners, np.int64), texts, edits, sizes - Q + 1 - Q * edits, grams[order], window_of[order], place_of[order], known)
 
 
-def aligned_edits(window: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """Fewest edits that turn the window into a part of each stretch.
+def aligned_edits(windows: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn each window into a part of its stretch.
 
-    Stretches are as long as the window plus the width of a band of diagonals;
+    Stretches are as long as a window plus the width of a band of diagonals;
     only alignments inside the band are looked at, for all stretches at once.
     """
-    width = stretches.shape[1] - len(window) + 1
+    width = stretches.shape[1] - windows.shape[1] + 1
     steps = np.arange(width)
     costs = np.zeros((len(stretches), width), np.int32)
-    for place, letter in enumerate(window):
-        changed = costs + (stretches[:, place : place + width] != letter)
+    for place in range(windows.shape[1]):
+        changed = costs + (stretches[:, place : place + width] != windows[:, place, None])
         changed[:, :-1] = np.minimum(changed[:, :-1], costs[:, 1:] + 1)
         costs = np.minimum.accumulate(changed - steps, axis=1) + steps
     return costs.min(axis=1)
@@ -138,18 +141,22 @@ def find_leaks(texts: pa.Array, windows: Windows) -> list[tuple[int, int, int, i
     band, window = band[enough], window[enough]
 
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for w in np.unique(window).tolist():
-        text, begins = windows.texts[w], band[window == w] * size - size
-        middle = np.clip(begins + size + len(text) // 2, 0, len(data) - 1)
-        rows = np.searchsorted(offsets, middle, "right") - 1
-        places = begins[:, None] + np.arange(len(text) + 4 * size)
-        inside = (places >= offsets[rows][:, None]) & (places < offsets[rows + 1][:, None])
-        stretches = np.where(inside, data[np.clip(places, 0, len(data) - 1)], 0)
-        edits = aligned_edits(text, stretches)
-        for k in np.flatnonzero(edits <= windows.edits[w]).tolist():
-            row, item = int(rows[k]), int(windows.items[w])
-            hit = (int(edits[k]), max(0, int(begins[k] + size - offsets[row])))
-            best[row, item] = min(hit, best.get((row, item), hit))
+    lengths = np.array([len(t) for t in windows.texts])[window]
+    for length in np.unique(lengths).tolist():
+        alike = np.flatnonzero(lengths == length)
+        for at in range(0, len(alike), ALIGNED):
+            part = alike[at : at + ALIGNED]
+            begins, own = band[part] * size - size, window[part]
+            middle = np.clip(begins + size + length // 2, 0, len(data) - 1)
+            rows = np.searchsorted(offsets, middle, "right") - 1
+            places = begins[:, None] + np.arange(length + 4 * size)
+            inside = (places >= offsets[rows][:, None]) & (places < offsets[rows + 1][:, None])
+            stretches = np.where(inside, data[np.clip(places, 0, len(data) - 1)], 0)
+            edits = aligned_edits(np.stack([windows.texts[w] for w in own.tolist()]), stretches)
+            for k in np.flatnonzero(edits <= windows.edits[own]).tolist():
+                row, item = int(rows[k]), int(windows.items[own[k]])
+                hit = (int(edits[k]), max(0, int(begins[k] + size - offsets[row])))
+                best[row, item] = min(hit, best.get((row, item), hit))
     return [(row, item, place, edits) for (row, item), (edits, place) in sorted(best.items())]
 
 
