@@ -218,6 +218,14 @@ def test_quotes_are_found_wherever_they_begin(spark):
     assert sorted(r.doc_id for r in found) == [k for k, _ in rows]
 
 
+def test_wrappers_named_after_their_parts_keep_the_article():
+    article = "<p>One, two, three, four</p><p>Five, six, seven</p>"
+    for name in ("site has-sidebar", "page sidebar", "header-fixed"):
+        page = f'<body><div class="{name}"><div>{article}</div><div class="sidebar"><p>Other news</p></div></div><div><p>End</p></div>'
+        assert main_text(page) == "One, two, three, four Five, six, seven"
+    assert main_text(f'<div>{article}</div><div class="comments">{article * 5}</div>') == "One, two, three, four Five, six, seven"
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>if (a < b) "<p>no</p>"</script></head><body class="no-sidebar"><header>Site</header>
       <div class="menu"><a href="/">Home</a></div><div id="main"><h1>Ti&amp;tle</h1><p>One, <b>t</b>wo,

@@ -4,7 +4,8 @@ Every paragraph passes points for its length and its commas to the elements
 around it, fewer the further out they are.  An element's points are cut by the
 share of its text that lies in links.  The best element holds the article; parts
 beside it that score well, too, are kept with it.  Menus, forms, adverts and the
-like, known by tag or class, never count.
+like, known by tag or class, never count; but a class says nothing about an element
+that holds most of the page's paragraphs, such as a wrapper around everything.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ OTHER = re.compile(
     r"(?:^|[\s_\"'=-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|sidebar|comments?|disqus|cookies?|consent|notice|"
     r"newsletter|subscribe|popup|modal|share|sharing|social|related|breadcrumbs?|footer|header|masthead|toolbar|login|signup|widget|"
     r"pagination|complementary)(?=$|[\s_\"'-])", re.I)
+#: Words for parts that can be longer than the article.
+REMARKS = re.compile(r"(?:^|[\s_\"'=-])(?:comments?|disqus|cookies?|consent|notice|newsletter)(?=$|[\s_\"'-])", re.I)
+#: Names that tell what an element has around or in it, not what it is.
+HAS = re.compile(r"\b(?:has|with|no|without)[-_]\w+", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"\s(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*display\s*:\s*none)", re.I)
 ATTRIBUTES = r"(?:(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^<>]*+)"
@@ -43,12 +48,12 @@ TOKEN = re.compile(
 
 
 class _Element:
-    __slots__ = ("around", "aside", "chars", "linked", "points", "tag")
+    __slots__ = ("around", "aside", "chars", "held", "linked", "named", "points", "tag")
 
-    def __init__(self, tag: str, around: _Element | None, aside: bool):
-        self.tag, self.around, self.aside = tag, around, aside
+    def __init__(self, tag: str, around: _Element | None, aside: bool, named: bool = False):
+        self.tag, self.around, self.aside, self.named = tag, around, aside, named
         self.chars = self.linked = 0
-        self.points = 0.0
+        self.points = self.held = 0.0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / max(self.chars, 1))
@@ -64,7 +69,7 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
     """The blocks of text outside asides, each with the element it lies in; all elements around them get their points."""
     root = _Element("html", None, False)
     here, links, at = root, 0, 0
-    blocks: list[tuple[_Element, str]] = []
+    blocks: list[tuple[_Element, str, int, float]] = []
     parts: list[str] = []
     linked = 0
 
@@ -75,17 +80,12 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
             holder = here
             while holder.around and holder.tag in INLINE:
                 holder = holder.around
-            blocks.append((holder, text))
-            points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1
-            element = holder.around if holder.around and holder.tag in PARAGRAPHS else holder
-            while element:
-                element.points += points / share
-                share += 1
-                element = element.around
+            linked = min(linked, len(text))
+            points = 1 + text.count(",") + min(len(text) / 100, 3)
+            blocks.append((holder, text, linked, points))
             element = holder
             while element:
-                element.chars += len(text)
-                element.linked += min(linked, len(text))
+                element.held += points * (1 - linked / len(text))
                 element = element.around
         parts.clear()
         linked = 0
@@ -113,10 +113,11 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
                 if open_one.tag in ends:
                     here = open_one.around
                 open_one = open_one.around
-            names = " ".join(NAMES.findall(token[4])) if token[4] else ""
-            whole = tag in ("html", "body", "main", "article")
-            aside = here.aside or tag in ASIDE or not whole and bool(OTHER.search(names)) or bool(token[4] and HIDDEN.search(token[4]))
-            here = _Element(tag, here, aside)
+            names = HAS.sub("", " ".join(NAMES.findall(token[4]))) if token[4] else ""
+            named = tag not in ("html", "body", "main", "article") and bool(OTHER.search(names))
+            aside = here.aside or tag in ASIDE or bool(token[4] and HIDDEN.search(token[4]))
+            aside = aside or named and (tag in INLINE or bool(REMARKS.search(names)))
+            here = _Element(tag, here, aside, named)
             links += tag == "a"
         else:
             open_one = here
@@ -127,7 +128,27 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
             links = max(0, links - (tag == "a"))
     add(html[at:])
     end_block()
-    return blocks
+
+    kept = []
+    for holder, text, linked, points in blocks:
+        element = holder
+        while element and not (element.named and element.held * 2 <= root.held):
+            element = element.around
+        if element:
+            continue
+        kept.append((holder, text))
+        share = 1
+        element = holder.around if holder.around and holder.tag in PARAGRAPHS else holder
+        while element:
+            element.points += points / share
+            share += 1
+            element = element.around
+        element = holder
+        while element:
+            element.chars += len(text)
+            element.linked += linked
+            element = element.around
+    return kept
 
 
 def main_text(html: str | None) -> str:
