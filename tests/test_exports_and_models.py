@@ -107,6 +107,17 @@ def test_approximate_neighbours_of_many_documents(spark):
     assert np.mean([len(set(got[i]) & set(exact[i])) / 5 for i in range(4000)]) >= 0.9
 
 
+def test_approximate_neighbours_look_into_more_cells_if_there_are_more(spark):
+    """With many topics near neighbours lie in many cells; a few cells would miss most of them."""
+    mixes = np.random.default_rng(6).dirichlet([0.5] * 50, 2000)
+    vectors = spark.createDataFrame([(1, i, m.tolist()) for i, m in enumerate(mixes)], "bundle_id long, document_id long, vec array<double>")
+    got = PN.approx_neighbors(vectors, 10, probes=4).toPandas().groupby("document_id").neighbor_id.apply(set)
+    likeness = np.sqrt(mixes) @ np.sqrt(mixes).T
+    np.fill_diagonal(likeness, -1)
+    exact = np.argsort(-likeness, axis=1)[:, :10]
+    assert np.mean([len(got[i] & set(exact[i])) / 10 for i in range(2000)]) >= 0.9
+
+
 def test_kmeans_assigns_nearest_centre(spark):
     """At the end each centre is the mean of its cluster, and no other centre is nearer."""
     rng = np.random.default_rng(2)
