@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicstate.llm.staging import Staging
-from topicstate.llm.text_batches import text_batches
-from topicstate.llm.word_hashes import mix, text_bytes, word_bounds
+from topicstate.llm.text_batches import coded_words, text_batches
+from topicstate.llm.word_hashes import mix, text_bytes
 
 #: Phrases don't reach over these characters.
 BREAKS = ".,;:!?\n\v\f\r"
@@ -55,18 +55,10 @@ class _Words(NamedTuple):
     def of(cls, texts: pa.Array, languages: pa.Array) -> _Words:
         data, offsets = text_bytes(texts)
         plain = _PLAIN[data]
-        starts, ends, rows = word_bounds(plain, offsets)
-        row = np.repeat(np.arange(len(texts)), np.diff(rows))
+        distinct, word, starts, row = coded_words(plain, offsets)
         piece = np.searchsorted(np.flatnonzero(plain == ord("\n")), starts)
-        inside = np.zeros(len(plain) + 1, np.int8)
-        inside[starts] += 1
-        inside[ends] -= 1
-        letters = plain[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
-        bounds = np.concatenate(([0], np.cumsum(ends - starts)))
-        words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
-        coded, spoken = words.dictionary_encode(), languages.dictionary_encode()
-        return cls(spoken.dictionary, spoken.indices.to_numpy()[row], coded.dictionary, coded.indices.to_numpy(),
-                   (piece[1:] == piece[:-1]) & (row[1:] == row[:-1]))
+        spoken = languages.dictionary_encode()
+        return cls(spoken.dictionary, spoken.indices.to_numpy()[row], distinct, word, (piece[1:] == piece[:-1]) & (row[1:] == row[:-1]))
 
     def hashes(self, salt: str) -> np.ndarray:
         """Every word's hash, the same as that of ``_word_hash``."""

@@ -1,4 +1,4 @@
-"""Cut Arrow batches so that a task holds a bounded amount of text at once."""
+"""Arrow batches that hold a bounded amount of text, and the distinct words in them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from topicstate.llm.word_hashes import word_bounds
+
 #: Bytes of text handled at once; a longer text comes alone.
 TEXT_BYTES = 4 << 20
 
@@ -22,3 +24,19 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = TEX
             to = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def coded_words(plain: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, and each word's index among them, its start, and its text's row.
+
+    ``plain`` holds the bytes of all texts, words apart by white space, and
+    ``offsets`` where each text begins and ends.
+    """
+    starts, ends, rows = word_bounds(plain, offsets)
+    edges = np.zeros(len(plain) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends] -= 1
+    letters = plain[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
+    bounds = np.concatenate(([0], np.cumsum(ends - starts)))
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)]).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), starts, np.repeat(np.arange(len(offsets) - 1), np.diff(rows))
