@@ -14,8 +14,9 @@ from topicstate.plans import bundles as PB
 from topicstate.plans import exports as PE
 from topicstate.plans import models as PM
 from topicstate.plans import neighbors as PN
-from topicstate.session import checkpoint_dir
+from topicstate.session import checkpoint_dir, scratch_path
 from topicstate.sources.warehouse import StateWarehouse
+from warehouse_builder import Z0, Z1, write_folder
 
 
 def _read_table(folder):
@@ -51,6 +52,28 @@ def test_bundle_extended_writes_what_the_queries_return(spark, folder, tmp_path)
         assert rows.iloc[0] == len(expected)
 
 
+def test_pooled_exports_of_two_folders_stay_apart(spark):
+    """Both folders have a bundle 1; exporting one of them again replaces only its own text."""
+    snapshots = [write_folder({1: (z, "none", "a")}, {1: [1]}) for z in (Z0, Z1)]
+    texts = lambda: sorted(tuple(sorted(glob.glob(f"{d}/topic_token_weights/bundle_id=1/*.csv")))
+                           for d in glob.glob(scratch_path(spark, "pooled_exports", "*").removeprefix("file:")))
+    before = set(texts())
+    for snapshot in snapshots:
+        api.export_pooled(spark, snapshot)
+    first = [t for t in texts() if t not in before]
+    assert len(first) == 2
+    api.export_pooled(spark, snapshots[0])
+    again = [t for t in texts() if t not in before]
+    assert len(again) == 2 and len(set(first) & set(again)) == 1
+    found = []
+    for files in again:
+        lines = [line for file in files for line in open(file, encoding="utf-8").read().splitlines()]
+        assert lines[0] == "topic_id\ttoken_id\tweight"
+        found.append(sorted((int(a), int(b), float(w)) for a, b, w in (x.split("\t") for x in lines if not x.startswith("topic_id"))))
+    expected = [sorted((r.topic_id, r.token_id, r.weight) for r in api.pooled_topic_token_weights(spark, s).collect()) for s in snapshots]
+    assert sorted(found) == sorted(expected)
+
+
 def test_pooled_export_counts(spark, folder):
     written = api.export_pooled(spark, folder).toPandas()
     pooled = api.pooled_document_topic_weights(spark, folder).toPandas()

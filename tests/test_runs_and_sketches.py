@@ -3,6 +3,8 @@ likelihood against brute-force computations on the same rows."""
 
 import math
 
+import numpy as np
+
 import pytest
 
 from duckdb_check import assert_same_rows, run_duckdb
@@ -54,12 +56,31 @@ def test_log_likelihood_matches_brute_force(spark, folder):
         assert math.isclose(r.per_token, ll / tokens, rel_tol=1e-11)
 
 
-def test_alignment_matches_each_topic_once(spark, folder):
-    out = api.topic_alignment_across_runs(spark, folder).toPandas()
-    assert not out.empty
-    assert not out.duplicated(["run_a", "run_b", "topic_a"]).any()
-    assert ((out.distance >= 0) & (out.distance <= 1)).all()
-    assert (out.run_a < out.run_b).all()
+def run_topic_distances(folder):
+    """Jensen-Shannon divergence in bits between all topics of different runs, in both directions."""
+    counts = run_duckdb(folder, with_file_state(
+        "SELECT run_id, topic, typeindex, count(*) AS n FROM file_state JOIN state_files USING (file_id) "
+        "WHERE topic IS NOT NULL AND typeindex IS NOT NULL GROUP BY ALL"))
+    size = counts.typeindex.max() + 1
+    topics = {}
+    for (run, topic), g in counts.groupby(["run_id", "topic"]):
+        topics[run, topic] = np.bincount(g.typeindex, g.n, size) / g.n.sum()
+    part = lambda p, m: np.sum(p[p > 0] * np.log2(p[p > 0] / m[p > 0]))
+    distance = lambda p, q: max(0.0, (part(p, (p + q) / 2) + part(q, (p + q) / 2)) / 2)
+    return {(a, b): distance(p, q) for a, p in topics.items() for b, q in topics.items() if a[0] != b[0]}
+
+
+def test_alignment_finds_the_closest_topic(spark, folder):
+    distances = run_topic_distances(folder)
+    out = api.topic_alignment_across_runs(spark, folder).collect()
+    assert len(out) == len({(a, b[0]) for a, b in distances})
+    closest = lambda a, run: min(d for (x, y), d in distances.items() if x == a and y[0] == run)
+    for r in out:
+        found = distances[(r.run_a, r.topic_a), (r.run_b, r.topic_b)]
+        assert math.isclose(r.distance, found, abs_tol=1e-9)
+        assert math.isclose(found, closest((r.run_a, r.topic_a), r.run_b), abs_tol=1e-9)
+        if r.mutual:
+            assert math.isclose(found, closest((r.run_b, r.topic_b), r.run_a), abs_tol=1e-9)
 
 
 def test_distinct_tokens_within_bounds(spark, folder):

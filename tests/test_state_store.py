@@ -1,6 +1,7 @@
 """The stored state table: merged in steps, after late lines and stopped merges."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from duckdb_check import assert_same_rows, run_duckdb
 from topicstate import api
@@ -35,6 +36,21 @@ def test_merges_follow_late_lines_and_survive_a_stop(spark, tmp_path):
         StateStore(spark, str(tmp_path / "none")).state()
 
 
+def test_lines_that_land_before_their_file_is_listed(spark, tmp_path):
+    """The file becomes known later, and then its run gets fewer topics; no line is new either time."""
+    folder = write_folder({1: (Z0, "none", "a"), 2: (Z1, "none", "b")}, {1: [1, 2]})
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ("state_tokens", "state_lines", "state_files", "runs", "bundle_inputs")}
+    path, counts = str(tmp_path / "state"), []
+    for changed in ({"state_files": tables["state_files"].filter("file_id = 1")}, {},
+                    {"runs": tables["runs"].withColumn("n_topics", F.lit(1))}):
+        wh = StateWarehouse.from_frames(spark, tables | changed)
+        for store in (StateStore(spark, path), StateStore(spark, str(tmp_path / f"fresh-{len(counts)}"))):
+            store.merge(wh)
+            counts.append(sorted(store.state().collect()))
+        assert counts[-1] == counts[-2]
+    assert len(counts[0]) < len(counts[2]) > len(counts[4]) > 0
+
+
 def test_queries_read_the_state_table(spark, folder, tmp_path):
     path = str(tmp_path / "state")
     assert_same_rows(api.ingest_state_lines(spark, folder, store=path), run_duckdb(folder, PL.INGEST_STATE_LINES_SQL),

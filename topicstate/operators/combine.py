@@ -48,7 +48,8 @@ def averaged_weights(file_weights: DataFrame, positions: DataFrame, a: str, b: s
 
     For weights that sum to 1 in every snapshot this is their mean over the
     positions having ``a``; pruned or unnormalised tables are rescaled.  Totals
-    are added as decimals, so they don't depend on the order of rows.
+    are added as decimals and rounded to 12 places, so they depend neither on the
+    order of rows nor on rounding, and equal weights stay equal.
     ``method="window"`` takes them within the same partitioning (for
     documents), ``method="broadcast"`` from a small table with a row per ``a``
     (for topics, whose groups are huge)."""
@@ -60,9 +61,9 @@ def averaged_positions(pw: DataFrame, a: str, b: str, method: str = "window", pr
     merged = pw.groupBy("bundle_id", a, b).agg(ordered_sum("position", "weight").alias("_s"))
     total = F.sum(F.col("_s").cast("decimal(38,18)"))
     if method == "window":
-        merged = merged.withColumn("_t", total.over(Window.partitionBy("bundle_id", a)))
+        merged = merged.withColumn("_t", F.round(total.over(Window.partitionBy("bundle_id", a)), 12))
     else:
-        merged = merged.join(broadcast_bounded(merged.groupBy("bundle_id", a).agg(total.alias("_t")), presence_bound),
+        merged = merged.join(broadcast_bounded(merged.groupBy("bundle_id", a).agg(F.round(total, 12).alias("_t")), presence_bound),
                              ["bundle_id", a], "inner")
     return merged.select("bundle_id", a, b, (F.col("_s") / F.col("_t").cast("double")).alias("weight"))
 

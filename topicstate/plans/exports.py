@@ -12,6 +12,7 @@ overwritten or removed.
 
 from __future__ import annotations
 
+import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -370,7 +371,9 @@ def sufficient_statistics_export(wh: StateWarehouse) -> DataFrame:
 
 
 def export_pooled_tables(wh: StateWarehouse) -> DataFrame:
-    return export_pooled(wh, scratch_path(wh.spark, "pooled_exports"))
+    """Pooled tables below a place of their own for each warehouse folder, as bundle ids repeat in other folders."""
+    place = hashlib.sha256(wh.folder.rstrip("/").encode()).hexdigest()[:16] if wh.folder else unique_folder_name("tables")
+    return export_pooled(wh, scratch_path(wh.spark, "pooled_exports", place))
 
 
 def dictionary_roundtrip(wh: StateWarehouse) -> DataFrame:

@@ -8,10 +8,12 @@ copies.  The folder holds four tables, each split by the merge that wrote it:
 * ``parsed``: valid lines, with ``known`` for those that are loaded already and
   so add nothing;
 * ``refused``: invalid lines with the first rule they break;
-* ``files``: the merge (``part``) that holds each file, and its rows and lines at that time.
+* ``files``: the merge (``part``) that holds each file, and its rows, lines and
+  ``rules`` (a digest of what decides how its lines are read) at that time.
 
-A merge handles only files whose number of rows or lines has changed since they
-were written, and writes those anew.  Its last act is a marker; what a stopped
+A merge handles only files whose rows, lines or rules have changed since they
+were written, and writes those anew: lines that land before their file is listed
+are taken in once it is.  Its last act is a marker; what a stopped
 merge left behind is never read, so running again neither loses nor repeats rows.
 """
 
@@ -59,10 +61,14 @@ class StateStore:
         landed = (wh.state_tokens.select("file_id", one, F.lit(0).alias("lines"))
                   .union(wh.table("state_lines").select("file_id", none, F.lit(1).alias("lines")))
                   .groupBy("file_id").agg(F.sum("rows").alias("rows"), F.sum("lines").alias("lines")))
+        rules = wh.files_broadcast(wh.rules.select("file_id", F.xxhash64(*(c for c in wh.rules.columns if c != "file_id")).alias("rules")))
+        landed = landed.join(rules, "file_id", "left").withColumn("rules", F.coalesce("rules", F.lit(0)))
         files = landed.withColumn("part", F.lit(number))
         if last is not None:
             before = self.spark.read.parquet(f"{self.path}/files/merge={last}")
-            files = (landed.join(before, ["file_id", "rows", "lines"], "left")
+            if "rules" not in before.columns:  # written before rules were kept: take all files in again
+                before = before.withColumn("rules", F.lit(None).cast("long"))
+            files = (landed.join(before, ["file_id", "rows", "lines", "rules"], "left")
                      .withColumn("part", F.coalesce("part", F.lit(number))))
         files.write.parquet(target("files"))
         files = self.spark.read.parquet(target("files"))
