@@ -15,7 +15,8 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import approx, bundles, exports, files, lines, merges, models, neighbors, runs, streams
+from topicstate.plans import (approx, bundles, convergence, exports, files, lines, merges, models, neighbors, runs, streams,
+                              topic_relations)
 from topicstate.sources.state_store import StoredStateWarehouse
 from topicstate.sources.warehouse import StateWarehouse
 
@@ -79,6 +80,7 @@ topic_token_relevance = _on_folder(bundles.topic_token_relevance)
 stopword_candidates = _on_folder(bundles.stopword_candidates)
 topic_top_word_overlap = _on_folder(bundles.topic_top_word_overlap)
 topic_coherence_npmi = _on_folder(bundles.topic_coherence_npmi)
+topic_tree = _on_folder(topic_relations.topic_tree)
 
 # sampler runs
 run_summary = _on_folder(runs.run_summary)
@@ -91,6 +93,8 @@ late_loaded_rows = _on_folder(runs.late_loaded_rows)
 topic_similarity_across_files = _on_folder(runs.topic_similarity_across_files)
 topic_correlation = _on_folder(runs.topic_correlation)
 topic_alignment_across_runs = _on_folder(runs.topic_alignment_across_runs)
+one_to_one_topic_matching = _on_folder(topic_relations.one_to_one_topic_matching)
+run_convergence_report = _on_folder(convergence.run_convergence_report)
 
 # sketches
 approx_distinct_tokens_per_topic = _on_folder(approx.approx_distinct_tokens_per_topic)

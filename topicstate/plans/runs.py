@@ -261,15 +261,12 @@ def topic_correlation(wh: StateWarehouse) -> DataFrame:
     return out.select("file_id", "topic_a", "topic_b", corr.alias("correlation"))
 
 
-def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
-    """For every two runs, in both directions, each topic of the first run
-    matched to the topic of the second run with the closest word distribution.
+def topic_distances_between_runs(wh: StateWarehouse) -> DataFrame:
+    """Jensen-Shannon divergence in bits between all topics of every two runs, the lower run first.
 
     A run's topic-word distribution pools the counts of all its files with
-    rows.  Closeness is the Jensen-Shannon divergence in bits, computed on
-    shared tokens as in ``topic_similarity_across_files``.  ``mutual`` marks
-    matches that are also the best match in the other direction, the pairs
-    safe to combine."""
+    rows.  The divergence is computed on shared tokens as in
+    ``topic_similarity_across_files``."""
     runs = file_runs(wh).select("file_id", "run_id")
     counts = W.pair_counts(W.canonical_columns(wh.state("topic", "typeindex")).join(runs, "file_id"), ["topic_id", "token_id"],
                            group=["run_id"])
@@ -292,9 +289,17 @@ def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
     grid = ta.join(pairs, "run_a").join(tb, "run_b").join(shared, ["run_a", "run_b", "topic_a", "topic_b"], "left")
     js = F.lit(0.5) * ((F.lit(1.0) - F.coalesce("_sp", F.lit(0.0))) + (F.lit(1.0) - F.coalesce("_sq", F.lit(0.0)))
                        + F.coalesce("_t", F.lit(0.0)))
-    scored = grid.select("run_a", "topic_a", "run_b", "topic_b",
-                         F.least(F.greatest(js, F.lit(0.0)), F.lit(1.0)).alias("distance"))
-    scored = scored.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("_back"))
+    return grid.select("run_a", "topic_a", "run_b", "topic_b",
+                       F.least(F.greatest(js, F.lit(0.0)), F.lit(1.0)).alias("distance"))
+
+
+def topic_alignment_across_runs(wh: StateWarehouse) -> DataFrame:
+    """For every two runs, in both directions, each topic of the first run
+    matched to the topic of the second run with the closest word distribution.
+
+    ``mutual`` marks matches that are also the best match in the other
+    direction, the pairs safe to combine."""
+    scored = topic_distances_between_runs(wh).select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("_back"))
     turned = lambda x, y: F.when(F.col("_back"), F.col(y)).otherwise(F.col(x)).alias(x)
     scored = scored.select(turned("run_a", "run_b"), turned("topic_a", "topic_b"), turned("run_b", "run_a"),
                            turned("topic_b", "topic_a"), "distance")
