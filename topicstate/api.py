@@ -15,8 +15,8 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import (approx, bundles, convergence, exports, files, lines, merges, models, neighbors, runs, streams,
-                              topic_relations)
+from topicstate.plans import (approx, bundles, changes, consensus, convergence, exports, files, lines, merges, models, neighbors, runs,
+                              streams, topic_relations)
 from topicstate.sources.state_store import StoredStateWarehouse
 from topicstate.sources.warehouse import StateWarehouse
 
@@ -81,6 +81,10 @@ stopword_candidates = _on_folder(bundles.stopword_candidates)
 topic_top_word_overlap = _on_folder(bundles.topic_top_word_overlap)
 topic_coherence_npmi = _on_folder(bundles.topic_coherence_npmi)
 topic_tree = _on_folder(topic_relations.topic_tree)
+consensus_state = _on_folder(consensus.consensus_state)
+topic_passages = _on_folder(consensus.topic_passages)
+topic_words_by_year = _on_folder(changes.topic_words_by_year)
+snapshot_influence = _on_folder(changes.snapshot_influence)
 
 # sampler runs
 run_summary = _on_folder(runs.run_summary)
