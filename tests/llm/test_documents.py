@@ -226,6 +226,21 @@ def test_wrappers_named_after_their_parts_keep_the_article():
     assert main_text(f'<div>{article}</div><div class="comments">{article * 5}</div>') == "One, two, three, four Five, six, seven"
 
 
+def test_articles_in_odd_layouts_stay_whole():
+    """Pages without an article element, made up for the test; menus, comments and forms beside the text still go."""
+    long = "<p>First, a long paragraph, with commas, and much to say about it.</p><p>Then, another one, as long, and as full.</p>"
+    text = "First, a long paragraph, with commas, and much to say about it. Then, another one, as long, and as full."
+    menu, remarks = '<div class="menu"><a href="/">Home</a></div>', f'<div class="comments">{long * 4}</div>'
+    for page in (f'<body><form action="x">{menu}<div>{long}</div>{remarks}<input name="q"></form></body>',
+                 f'<body><div class="comments-open"><h1>Title</h1><div>{long}</div>{remarks}</div><footer>End</footer></body>',
+                 f'<body><div class="consent-given">{menu}<div>{long}</div></div></body>',
+                 f'<body><header>Site, of, many, words</header><div>{long}</div><form>Subscribe, now, please</form>{remarks}</body>'):
+        assert main_text(page).removeprefix("Title ") == text, page
+    assert main_text(f"<div><div>{long}</div><div><div>{long * 2}</div></div></div>") == " ".join([text] * 3)
+    assert main_text(f"<div><div>Short opening.</div><div>{long * 2}</div><div>The end.</div></div>") == f"Short opening. {text} {text} The end."
+    assert main_text(f'<div><div><a href="/a">More, on this</a></div><div>{long}</div></div>') == text
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>if (a < b) "<p>no</p>"</script></head><body class="no-sidebar"><header>Site</header>
       <div class="menu"><a href="/">Home</a></div><div id="main"><h1>Ti&amp;tle</h1><p>One, <b>t</b>wo,

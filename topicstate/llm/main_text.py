@@ -3,9 +3,10 @@
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer the further out they are.  An element's points are cut by the
 share of its text that lies in links.  The best element holds the article; parts
-beside it that score well, too, are kept with it.  Menus, forms, adverts and the
-like, known by tag or class, never count; but a class says nothing about an element
-that holds most of the page's paragraphs, such as a wrapper around everything.
+beside it or further out that score well, and plain text between them, are kept
+with it.  Menus, forms, adverts and the like are known by tag or class.  But a
+tag or class says nothing about an element that the article itself lies in, such
+as a form or a wrapper around the whole page.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page; it ends at their end tag only.
 RAW = "script|style|title|textarea|noscript|template|iframe|object|svg|select"
+#: Elements whose text is never part of an article.
+NEVER = {"head", "button"}
 #: Elements around an article: menus, headers, footers, sidebars and forms.
-ASIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
+ASIDE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements inside a line; all others begin a new block.
@@ -48,16 +51,26 @@ TOKEN = re.compile(
 
 
 class _Element:
-    __slots__ = ("around", "aside", "chars", "held", "linked", "named", "points", "tag")
+    __slots__ = ("around", "aside", "chars", "headed", "held", "hidden", "linked", "points", "strong", "tag")
 
-    def __init__(self, tag: str, around: _Element | None, aside: bool, named: bool = False):
-        self.tag, self.around, self.aside, self.named = tag, around, aside, named
+    def __init__(self, tag: str, around: _Element | None, hidden: bool, aside: bool = False, strong: bool = False):
+        """``strong``: what tells an aside is a tag, or a name for parts that can be longer than the article."""
+        self.tag, self.around, self.hidden, self.aside, self.strong = tag, around, hidden, aside, strong
+        self.headed = False  # holds a page title or the main part
         self.chars = self.linked = 0
         self.points = self.held = 0.0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / max(self.chars, 1))
 
+    def outermost_aside(self) -> _Element | None:
+        element, found = self, None
+        while element:
+            if element.aside:
+                found = element
+            element = element.around
+        return found
+
     def within(self, other: _Element) -> bool:
         element = self
         while element is not None and element is not other:
@@ -65,6 +78,31 @@ class _Element:
         return element is not None
 
 
+def _unmark_wrappers(blocks: list[tuple[_Element, str, int, float]]) -> None:
+    """Asides that hold the article are none.
+
+    Weak ones are wrappers if they hold most of the page's points, strong ones
+    if there is next to nothing outside all asides.  Then the same is asked of
+    the asides within."""
+    while True:
+        asides: dict[int, tuple[_Element, float]] = {}
+        free = 0.0
+        for holder, text, linked, points in blocks:
+            points *= 1 - linked / len(text)
+            aside = holder.outermost_aside()
+            if aside:
+                asides[id(aside)] = aside, asides.get(id(aside), (aside, 0.0))[1] + points
+            else:
+                free += points
+        total = free + sum(points for _, points in asides.values())
+        wrappers = [e for e, points in asides.values() if points * 2 > total
+                    and (not e.strong or free < 3 and free * 10 < points and (e.headed or free == 0))]
+        if not wrappers:
+            return
+        for element in wrappers:
+            element.aside = False
+
+
 def _blocks(html: str) -> list[tuple[_Element, str]]:
     """The blocks of text outside asides, each with the element it lies in; all elements around them get their points."""
     root = _Element("html", None, False)
@@ -83,16 +121,12 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
             linked = min(linked, len(text))
             points = 1 + text.count(",") + min(len(text) / 100, 3)
             blocks.append((holder, text, linked, points))
-            element = holder
-            while element:
-                element.held += points * (1 - linked / len(text))
-                element = element.around
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not here.aside:
+        if text and not here.hidden:
             parts.append(unescape(text))
             linked += len(text) if links else 0
 
@@ -114,10 +148,15 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
                     here = open_one.around
                 open_one = open_one.around
             names = HAS.sub("", " ".join(NAMES.findall(token[4]))) if token[4] else ""
-            named = tag not in ("html", "body", "main", "article") and bool(OTHER.search(names))
-            aside = here.aside or tag in ASIDE or bool(token[4] and HIDDEN.search(token[4]))
-            aside = aside or named and (tag in INLINE or bool(REMARKS.search(names)))
-            here = _Element(tag, here, aside, named)
+            named = bool(OTHER.search(names))
+            if tag == "h1" or tag in ("main", "article") and not named:
+                element = here
+                while element and not element.headed:
+                    element.headed = True
+                    element = element.around
+            named = named and tag not in ("html", "body", "main", "article")
+            hidden = here.hidden or tag in NEVER or named and tag in INLINE or bool(token[4] and HIDDEN.search(token[4]))
+            here = _Element(tag, here, hidden, named or tag in ASIDE, tag in ASIDE or bool(REMARKS.search(names)))
             links += tag == "a"
         else:
             open_one = here
@@ -129,12 +168,10 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
     add(html[at:])
     end_block()
 
+    _unmark_wrappers(blocks)
     kept = []
     for holder, text, linked, points in blocks:
-        element = holder
-        while element and not (element.named and element.held * 2 <= root.held):
-            element = element.around
-        if element:
+        if holder.outermost_aside():
             continue
         kept.append((holder, text))
         share = 1
@@ -147,6 +184,7 @@ def _blocks(html: str) -> list[tuple[_Element, str]]:
         while element:
             element.chars += len(text)
             element.linked += linked
+            element.held += points * (1 - linked / len(text))
             element = element.around
     return kept
 
@@ -171,11 +209,22 @@ def main_text(html: str | None) -> str:
     article = best
     while article and article.tag != "article":
         article = article.around
-    best = article or best
-    least = max(best.score() * 0.2, 3)
-    kept = [best, *(e for e in elements.values() if e is not best and e.around is best.around and e.around
-                    and (e.score() >= least or e.tag in PARAGRAPHS and e.linked * 4 < e.chars))]
-    return " ".join(text for holder, text in blocks if any(holder.within(k) for k in kept))
+    beside: dict[int, list[_Element]] = {}
+    for element in elements.values():
+        beside.setdefault(id(element.around), []).append(element)
+    plain = lambda e: e.linked * 4 < e.chars
+    if article:
+        least = max(article.score() * 0.2, 3)
+        kept = [article, *(e for e in beside[id(article.around)] if e is not article and (e.score() >= least or e.tag in PARAGRAPHS and plain(e)))]
+        return " ".join(text for holder, text in blocks if any(holder.within(k) for k in kept))
+    # without an article element its parts can lie apart: look beside every element around the best one
+    kept, around, least = [best], set(), max(best.held * 0.2, 3)
+    element = best
+    while element.around:
+        kept += [e for e in beside[id(element.around)] if e is not element and plain(e) and (e.held >= least or id(e) not in beside)]
+        element = element.around
+        around.add(id(element))
+    return " ".join(text for holder, text in blocks if id(holder) in around or any(holder.within(k) for k in kept))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
