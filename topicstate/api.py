@@ -15,8 +15,8 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicstate.plans import (approx, bundles, changes, consensus, convergence, exports, files, lines, merges, models, neighbors, runs,
-                              streams, topic_relations)
+from topicstate.plans import (approx, bundles, changes, consensus, convergence, exports, files, lines, merges, models, neighbors, phrases,
+                              runs, streams, topic_relations)
 from topicstate.sources.state_store import StoredStateWarehouse
 from topicstate.sources.warehouse import StateWarehouse
 
@@ -55,6 +55,7 @@ file_vocabulary = _on_folder(files.file_vocabulary)
 top_tokens_per_file = _on_folder(files.top_tokens_per_file)
 token_spelling_conflicts = _on_folder(files.token_spelling_conflicts)
 document_lengths = _on_folder(files.document_lengths)
+topic_phrases = _on_folder(phrases.topic_phrases)
 topic_sizes_per_file = _on_folder(files.topic_sizes_per_file)
 token_document_frequency = _on_folder(files.token_document_frequency)
 
