@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from topicstate.functions import parsing as P
 from topicstate.operators import combine as C
 from topicstate.operators import weights as W
+from topicstate.operators import ordering
 from topicstate.operators.ordering import combined_lead, dense_index
+from topicstate.operators.topics import rank_by_weight
 
 
 @pytest.mark.parametrize("bucket_rows", [7, 1000])
@@ -23,6 +25,25 @@ def test_dense_index_matches_sorting(spark, bucket_rows):
         assert [ix for _, ix in mine] == list(range(len(mine)))
 
 
+def test_buckets_grow_beyond_the_quantiles(spark, monkeypatch):
+    """Uneven values and ties in one group, whose 900 rows should lie in 90 buckets though there are only 8 quantile ranges."""
+    monkeypatch.setattr(ordering, "QUANTILE_STEPS", 8)
+    rows = [(1, k**3 // 1000, k) for k in range(900)] + [(2, 5, 0)]
+    df = spark.createDataFrame(rows, "g long, k long, tie long").repartition(5)
+    numbered = dense_index(df, ["g"], ["k", "tie"], "ix", bucket_rows=10, groups_bound=2)
+    assert [(r.tie, r.ix) for r in numbered.where("g = 1").orderBy("tie").collect()] == [(k, k) for k in range(900)]
+
+
+def test_long_rankings_equal_sorting(spark):
+    rng = random.Random(8)
+    rows = [(g, k, rng.randrange(50) / 50) for g in (1, 2) for k in range(3000 if g == 1 else 4)]
+    ranked = rank_by_weight(spark.createDataFrame(rows, "topic_id int, token_id long, weight double"), ["topic_id"], 1500)
+    assert ranked.columns == ["topic_id", "token_id", "weight", "rank"]
+    for g in (1, 2):
+        expected = sorted((-w, k) for t, k, w in rows if t == g)[:1500]
+        assert [(-r.weight, r.token_id) for r in ranked.where(F.col("topic_id") == g).orderBy("rank").collect()] == expected
+
+
 def test_dense_index_two_order_columns(spark):
     rows = [(1, d, t) for d in range(40) for t in range(5) if (d + t) % 3]
     df = spark.createDataFrame(rows, "b long, d long, t int").repartition(5)

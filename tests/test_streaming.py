@@ -1,6 +1,7 @@
 """Streams fed in several micro-batches, with a restart in the middle, must
 end with the same rows as the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -77,6 +78,21 @@ def test_topic_counts_count_copies_once_across_batches(spark):
     assert_same_rows(got, expected.toPandas(), ["file_id", "topic_id"])
 
 
+def test_hourly_counts_keep_very_late_rows(spark, tmp_path):
+    """Rows of a later batch that loaded 85 days before, one of them a copy from the first batch; made up for the test."""
+    row = lambda line, day: (1, line, dt.datetime(2026, 6, 30, 12, 30, tzinfo=dt.timezone.utc) - dt.timedelta(days=day))
+    batches = [[row(1, 0), row(2, 85), row(2, 85)], [row(3, 85), row(2, 85), row(4, 0)], [row(1, 0)]]
+    schema = "file_id long, line_no long, loaded_at timestamp"
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    for part in (batches[:2], batches[2:]):  # the query stops in between
+        _drop_files([spark.createDataFrame(b, schema) for b in part], str(landing))
+        A.start(landing_stream(spark, str(landing), spark.createDataFrame([], schema).schema, 1), A.HourlyLoadSink(store), "append",
+                str(tmp_path / "checkpoint")).awaitTermination()
+    got = {r.window_start.date().isoformat(): r.rows for r in A.hourly_load_counts(spark, store).collect()}
+    assert got == {"2026-06-30": 2, "2026-04-06": 2}
+
+
 def test_streamed_dictionary_prefers_least_line(spark, folder):
     got = api.streaming_token_dictionary(spark, folder)
     rows = spark.read.parquet(f"{folder}/state_tokens.parquet").where(F.col("typeindex").isNotNull())

@@ -5,7 +5,8 @@ few topics, so ranking inside a window partitioned by topic would put a whole
 vocabulary in one task.  ``top_ranked`` relies on Spark's window group limit:
 for ``row_number() <= k`` with k up to ``spark.sql.optimizer.
 windowGroupLimitThreshold`` (1000 by default) every map task keeps only its
-local top k per topic before the shuffle.  Ties always go to the lower id, so
+local top k per topic before the shuffle.  For a larger k every group is first
+ranked in ``PARTS`` parts by as many tasks.  Ties always go to the lower id, so
 rankings are total and reproducible.
 """
 
@@ -15,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rankings longer than this get no window group limit from Spark, so groups are ranked in parts first.
+LONG_RANKING, PARTS = 1000, 64
+
+
 def check_limit(n: int, name: str = "n_tokens") -> int:
     if n is None or int(n) < 0:
         raise ValueError(f"{name} must be 0 or more, got {n!r}")
@@ -24,6 +29,10 @@ def check_limit(n: int, name: str = "n_tokens") -> int:
 def top_ranked(df: DataFrame, group_cols: list[str], order: list[Column], limit: int,
                rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..limit within each group by ``order`` (a total order)."""
+    if limit > LONG_RANKING:
+        part = F.pmod(F.xxhash64(*(c for c in df.columns if c not in group_cols)), F.lit(PARTS))
+        in_part = Window.partitionBy(*group_cols, "_part").orderBy(*order)
+        df = df.withColumn("_part", part).withColumn("_place", F.row_number().over(in_part)).where(F.col("_place") <= limit).drop("_part", "_place")
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= F.lit(limit))
 

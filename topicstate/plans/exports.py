@@ -121,14 +121,14 @@ def bundle_tables(view, names: tuple[str, ...], n_tokens: int = 500) -> dict[str
 
     builders = {
         "document_topic_weights": lambda: _row_index_first(B.indexed_weights(
-            view, B.averaged_from_counts(view, dt_counts(), *B.DOC_TOPIC), *B.DOC_TOPIC)),
+            view, staged("merged_document_topic", lambda: B.averaged_from_counts(view, dt_counts(), *B.DOC_TOPIC)), *B.DOC_TOPIC)),
         "topic_type_weights": lambda: _row_index_first(B.indexed_weights(view, tt(), *B.TOPIC_TOKEN)),
         "dictionary": dictionary,
         "top_types_per_topic": lambda: B.top_tokens_from(tt(), dictionary(), n_tokens),
         "document_topic_sufficient_statistics": lambda: _row_index_first(B.indexed_weights(
-            view, B.mean_from_counts(view, dt_counts(), *B.DOC_TOPIC), *B.DOC_TOPIC)),
+            view, staged("mean_document_topic", lambda: B.mean_from_counts(view, dt_counts(), *B.DOC_TOPIC)), *B.DOC_TOPIC)),
         "topic_type_sufficient_statistics": lambda: _row_index_first(B.indexed_weights(
-            view, B.mean_from_counts(view, tt_counts(), *B.TOPIC_TOKEN), *B.TOPIC_TOKEN)),
+            view, staged("mean_topic_token", lambda: B.mean_from_counts(view, tt_counts(), *B.TOPIC_TOKEN)), *B.TOPIC_TOKEN)),
     }
     unknown = set(names) - set(builders)
     if unknown:

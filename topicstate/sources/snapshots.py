@@ -88,12 +88,12 @@ def scan_stored_files(stored: DataFrame, folder: str) -> tuple[DataFrame, DataFr
     name = F.concat(F.col("stored_id").cast("string"), F.when(suffix == "", ".txt").otherwise(suffix))
     storage.write_marker(spark, f"{folder}/_files")
     readable = stored.where(refusal(F.col("path")).isNull() & F.col("content").isNotNull())
-    readable.select(name.alias("name"), "content").mapInArrow(
-        lambda batches: _place_files(batches, folder), "name string").agg(F.count("name")).first()
+    placed = readable.select(name.alias("name"), "content").mapInArrow(
+        lambda batches: _place_files(batches, folder), "name string").agg(F.count("name")).first()[0]
     scan = spark.read.option("lineSep", "\n").text(folder)
     stored_id = F.regexp_extract("_metadata.file_name", r"^(-?\d+)", 1).cast("long")
     refused = stored.select("stored_id", "path", refusal(F.col("path")).alias("reason")).where("reason is not null")
-    return number_lines(scan, stored_id, "stored_id"), refused
+    return number_lines(scan, stored_id, "stored_id", placed), refused
 
 
 def read_snapshot_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ deduplication state instead of keeping every key forever.
 
 Results are kept current in a store folder through ``foreachBatch``:
 complete-mode results are written as one snapshot per batch (small tables:
-files x topics, files x hours), update-mode results are merged into the
+files x topics), update-mode results are merged into the
 stored table by key.  Writes are named by batch id, so a re-run batch
 replaces its own output, and the checkpoint lets a restarted query resume
 without counting anything twice.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicstate.sources import storage
+from topicstate.streaming.ingest import earlier_batches, write_batch
 
 # Rows load up to 20 days late; the keys of copies are remembered for longer,
 # so that no late row counts as expired.
@@ -38,14 +39,6 @@ def topic_counts(rows: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame
             .groupBy("file_id", F.col("topic").alias("topic_id")).agg(F.count(F.lit(1)).alias("tokens")))
 
 
-def hourly_load_counts(rows: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Distinct loaded rows per file and whole UTC hour of ``loaded_at``."""
-    return (without_copies(rows, delay)
-            .groupBy("file_id", F.window("loaded_at", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select("file_id", F.col("w.start").alias("window_start"), "rows"))
-
-
 def watermarked_topic_counts(rows: DataFrame, window: str = "1 hour", delay: str = "10 minutes") -> DataFrame:
     """Rows per topic and ``loaded_at`` window; rows arriving behind the
     watermark (``delay`` behind the latest load time seen) are dropped."""
@@ -67,6 +60,34 @@ def token_spellings(rows: DataFrame) -> DataFrame:
             .select("token_id", "token", F.lit(0).cast("int").alias("dfs")))
 
 
+class HourlyLoadSink:
+    """Counts each batch's new rows per file and whole UTC hour of ``loaded_at``.
+
+    Copies are recognised by the keys of all rows stored before, not by stream
+    state that expires, so a row counts once however late it or its copy comes.
+    A batch reads only the stored keys of its own files."""
+
+    def __init__(self, store: str):
+        self.store = store.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, keys = batch.sparkSession, f"{self.store}/keys"
+        rows = batch.select("file_id", "line_no", "loaded_at").dropDuplicates(["file_id", "line_no"])
+        stored = earlier_batches(spark, keys, batch_id)
+        if stored is not None:
+            seen = stored.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+            rows = rows.join(seen, ["file_id", "line_no"], "left_anti")
+        write_batch(rows, keys, batch_id, by_file=True)
+        written = spark.read.schema(rows.schema).option("basePath", f"{keys}/batch_id={batch_id}").parquet(f"{keys}/batch_id={batch_id}")
+        counts = written.groupBy("file_id", F.window("loaded_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("rows"))
+        write_batch(counts.select("file_id", F.col("w.start").alias("window_start"), "rows"), f"{self.store}/counts", batch_id)
+
+
+def hourly_load_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Distinct rows per file and hour that an ``HourlyLoadSink`` has counted so far."""
+    return spark.read.parquet(f"{store.rstrip('/')}/counts").groupBy("file_id", "window_start").agg(F.sum("rows").alias("rows"))
+
+
 class SnapshotSink:
     """Writes each batch's complete result as ``<store>/batch_id=<n>``."""
 
