@@ -7,9 +7,9 @@ text's pseudo-log-likelihood; per word, it tells fluent text from noise.
 All words are counted.  Common words have a class of their own, the rest fall into
 groups by hash; the more different words there are, the more classes.  A grouped
 word's probability is that of its group times its share of the group's occurrences.
-Every task trains the network in numpy on masked positions of its own documents,
-and the results are averaged by tree, weighted by positions.  Rounds use
-different documents, so after the last each has been seen once.
+Every task trains the network in numpy on its own documents, masking each word
+once, and the results are averaged by tree, weighted by positions.  Rounds use
+different documents, so after the last every word of the corpus has been predicted once.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicstate.llm.staging import Staging
-from topicstate.llm.word_hashes import mix, random_words, word_hashes
+from topicstate.llm.word_hashes import random_words, word_hashes
 
 #: Fewest classes, and numbers of a hidden state.
 CLASSES, WIDTH = 256, 24
@@ -33,10 +33,10 @@ CLASSES, WIDTH = 256, 24
 HELD = 1 << 22
 #: Places around the predicted word.
 AROUND = (-2, -1, 1, 2)
-#: One in so many positions is masked in training; rounds of averaging.
-MASKED, ROUNDS = 8, 2
+#: Rounds of averaging.
+ROUNDS = 2
 #: Positions computed at once, rows handled at once, and models added up by one task.
-CHUNK, PIECE, FAN = 4096, 256, 64
+CHUNK, PIECE, FAN = 1024, 256, 64
 
 
 def class_count(vocabulary: int) -> int:
@@ -77,16 +77,16 @@ class Network(NamedTuple):
         """One step of Adagrad on a batch; ``squares`` remembers how far each weight has moved."""
         hidden = self.hidden(around)
         scores = hidden @ self.outputs + self.bias
-        wrong = np.exp(scores - scores.max(axis=1, keepdims=True))
-        wrong /= wrong.sum(axis=1, keepdims=True)
-        wrong[np.arange(len(words)), words] -= 1
-        wrong /= len(words)
+        wrong = np.exp(scores, out=scores)
+        wrong *= 1 / (wrong @ np.full(wrong.shape[1], len(words), np.float32))[:, None]
+        wrong[np.arange(len(words)), words] -= np.float32(1 / len(words))
         back = (wrong @ self.outputs.T) * (1 - hidden**2)
         inputs = np.zeros_like(self.inputs)
         for k in range(len(AROUND)):
-            order = np.argsort(around[k], kind="stable")
-            classes, firsts = np.unique(around[k][order], return_index=True)
-            inputs[k][classes] = np.add.reduceat(back[order], firsts)
+            order = np.argsort(around[k].astype(np.uint16 if len(self.bias) < 1 << 16 else np.int64), kind="stable")
+            classes = around[k][order]
+            firsts = np.flatnonzero(np.diff(classes, prepend=-1))
+            inputs[k][classes[firsts]] = np.add.reduceat(back[order], firsts)
         for weights, slope, square in zip(self, (inputs, hidden.T @ wrong, wrong.sum(axis=0)), squares):
             square += slope**2
             weights -= rate * slope / np.sqrt(square + 1e-8)
@@ -146,9 +146,8 @@ def _trained(batches: Iterator[pa.RecordBatch], network: Network, common: np.nda
 
     for piece in _pieces(batches):
         words, around, *_ = word_classes(piece["text"], common, len(network.bias))
-        masked = np.flatnonzero(mix(np.arange(len(words), dtype=np.uint64)) % np.uint64(MASKED) == 0)
-        waiting.append((around[:, masked], words[masked]))
-        kept += len(masked)
+        waiting.append((around, words))
+        kept += len(words)
         if kept >= CHUNK:
             learn()
     if kept:
