@@ -254,17 +254,20 @@ def test_main_text(spark):
 def test_training_predicts_every_word_once(spark, docs, texts):
     """The network's probabilities equal a plain loop over words, and its training covers all of them."""
     batch = next(docs.select("text").coalesce(1).toArrow().combine_chunks().to_batches().__iter__())
-    words, around, rows, hashes = MS.word_classes(batch["text"], np.sort(np.unique(MS.word_hashes(batch["text"])[0])[:200]), 300)
+    words, around, rows, hashes = MS.word_classes(batch["text"], np.sort(np.unique(MS.word_hashes(batch["text"])[0])[:200]), 324)
     assert len(words) == sum(len((t or "").split()) for t in texts.values()) == rows[-1]
-    start = MS.Network.start(np.bincount(words, minlength=300))
+    start = MS.Network.start(np.bincount(words, minlength=324))
     (learned,) = MS._trained(iter([batch]), start, np.sort(np.unique(hashes)[:200]))
     assert learned["positions"].to_pylist() == [len(words)]
     network = start.unpacked(learned["weights"][0].values.to_numpy() / len(words))
     got = network.log_probabilities(around[:, :50], words[:50])
     for k in range(50):
         hidden = np.tanh(sum(network.inputs[place][around[place, k]].astype(float) for place in range(4)))
-        scores = [float(hidden @ network.outputs[:, c]) + float(network.bias[c]) for c in range(300)]
-        assert got[k] == pytest.approx(scores[words[k]] - np.log(np.sum(np.exp(scores))), abs=1e-4)
+        share = lambda scores, own: scores[own] - np.log(np.sum(np.exp(scores)))
+        branch, place = divmod(int(words[k]), 18)
+        expected = share(hidden @ network.branches + network.branch_bias, branch) + share(
+            hidden @ network.outputs[branch] + network.bias[branch], place)
+        assert got[k] == pytest.approx(expected, abs=1e-4)
 
 
 def test_addresses(spark):

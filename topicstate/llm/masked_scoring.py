@@ -4,6 +4,10 @@ A small network predicts every word from the two words on either side, never fro
 itself.  The sum of the logarithms of these conditional probabilities is the
 text's pseudo-log-likelihood; per word, it tells fluent text from noise.
 
+A word's class is predicted in two steps, first its branch and then the class in
+that branch, which takes far fewer sums than comparing all classes (Goodman,
+"Classes for Fast Maximum Entropy Training", 2001).
+
 All words are counted.  Common words have a class of their own, the rest fall into
 groups by hash; the more different words there are, the more classes.  A grouped
 word's probability is that of its group times its share of the group's occurrences.
@@ -36,58 +40,84 @@ AROUND = (-2, -1, 1, 2)
 #: Rounds of averaging.
 ROUNDS = 2
 #: Positions computed at once, rows handled at once, and models added up by one task.
-CHUNK, PIECE, FAN = 1024, 256, 64
+CHUNK, PIECE, FAN = 4096, 256, 64
 
 
 def class_count(vocabulary: int) -> int:
-    """Classes for so many different words; a quarter of them are groups."""
-    return max(CLASSES, math.isqrt(vocabulary) // 4)
+    """Classes for so many different words, a square number; a quarter of them are groups."""
+    return max(CLASSES, math.isqrt(math.isqrt(vocabulary) // 4) ** 2)
 
 
 class Network(NamedTuple):
-    """Inputs per place and class (the last class is "no word"), outputs, and output biases."""
+    """Inputs per place and class (the last class is "no word"), and outputs with biases for branches and for the classes in each."""
 
     inputs: np.ndarray
+    branches: np.ndarray
+    branch_bias: np.ndarray
     outputs: np.ndarray
     bias: np.ndarray
 
     @classmethod
     def start(cls, counts: np.ndarray) -> Network:
-        """Small fixed weights, and biases that give each class its frequency."""
-        classes = len(counts)
-        draw = lambda n, seed: (random_words(n, seed) >> np.uint64(40)).astype(np.float32) / 2**24 - 0.5
-        return cls(draw(len(AROUND) * (classes + 1) * WIDTH, 11).reshape(len(AROUND), classes + 1, WIDTH) * 0.2,
-                   draw(WIDTH * classes, 12).reshape(WIDTH, classes) * 0.2,
-                   np.log((counts + 1) / (counts + 1).sum()).astype(np.float32))
+        """Small fixed weights, and biases that give each class its frequency.  The number of classes is a square."""
+        classes, size = len(counts), math.isqrt(len(counts))
+        draw = lambda shape, seed: ((random_words(math.prod(shape), seed) >> np.uint64(40)).astype(np.float32) / 2**24 - 0.5).reshape(shape) * 0.2
+        own = (np.asarray(counts, float) + 1).reshape(size, size)
+        return cls(draw((len(AROUND), classes + 1, WIDTH), 11), draw((WIDTH, size), 13), np.log(own.sum(axis=1) / own.sum()).astype(np.float32),
+                   draw((size, WIDTH, size), 12), np.log(own / own.sum(axis=1, keepdims=True)).astype(np.float32))
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.inputs[k][around[k]] for k in range(len(AROUND))))
 
+    def _by_branch(self, words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]], np.ndarray]:
+        """An order that puts words of a branch together, where each branch lies in it, and the words' classes in their branches."""
+        branch, place = np.divmod(words, len(self.bias))
+        order = np.argsort(branch.astype(np.uint16), kind="stable")
+        edges = np.searchsorted(branch[order], np.arange(len(self.bias) + 1)).tolist()
+        return order, [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], place[order]
+
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Of each word, given the classes around it (one line per place)."""
         result = np.empty(len(words))
+
+        def chosen(scores: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            own = scores[np.arange(len(scores)), classes]
+            return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
         for at in range(0, len(words), CHUNK):
-            part = slice(at, at + CHUNK)
-            scores = self.hidden(around[:, part]) @ self.outputs + self.bias
-            own = scores[np.arange(len(scores)), words[part]]
-            result[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            order, parts, place = self._by_branch(words[at : at + CHUNK])
+            hidden = self.hidden(around[:, at : at + CHUNK][:, order])
+            logs = chosen(hidden @ self.branches + self.branch_bias, words[at : at + CHUNK][order] // len(self.bias))
+            for branch, part in parts:
+                logs[part] += chosen(hidden[part] @ self.outputs[branch] + self.bias[branch], place[part])
+            result[at + order] = logs
         return result
 
     def train(self, around: np.ndarray, words: np.ndarray, squares: Network, rate: float = 0.05) -> None:
         """One step of Adagrad on a batch; ``squares`` remembers how far each weight has moved."""
-        hidden = self.hidden(around)
-        scores = hidden @ self.outputs + self.bias
-        wrong = np.exp(scores, out=scores)
-        wrong *= 1 / (wrong @ np.full(wrong.shape[1], len(words), np.float32))[:, None]
-        wrong[np.arange(len(words)), words] -= np.float32(1 / len(words))
-        back = (wrong @ self.outputs.T) * (1 - hidden**2)
-        inputs = np.zeros_like(self.inputs)
+        order, parts, place = self._by_branch(words)
+        around, hidden = around[:, order], self.hidden(around[:, order])
+
+        def mistakes(scores: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            wrong = np.exp(scores, out=scores)
+            wrong /= wrong.sum(axis=1, keepdims=True) * len(words)
+            wrong[np.arange(len(classes)), classes] -= np.float32(1 / len(words))
+            return wrong
+
+        wrong = mistakes(hidden @ self.branches + self.branch_bias, words[order] // len(self.bias))
+        slopes = Network(np.zeros_like(self.inputs), hidden.T @ wrong, wrong.sum(axis=0), np.zeros_like(self.outputs), np.zeros_like(self.bias))
+        back = wrong @ self.branches.T
+        for branch, part in parts:
+            wrong = mistakes(hidden[part] @ self.outputs[branch] + self.bias[branch], place[part])
+            slopes.outputs[branch], slopes.bias[branch] = hidden[part].T @ wrong, wrong.sum(axis=0)
+            back[part] += wrong @ self.outputs[branch].T
+        back *= 1 - hidden**2
         for k in range(len(AROUND)):
-            order = np.argsort(around[k].astype(np.uint16 if len(self.bias) < 1 << 16 else np.int64), kind="stable")
+            order = np.argsort(around[k].astype(np.uint16 if self.bias.size < 1 << 16 else np.int64), kind="stable")
             classes = around[k][order]
             firsts = np.flatnonzero(np.diff(classes, prepend=-1))
-            inputs[k][classes[firsts]] = np.add.reduceat(back[order], firsts)
-        for weights, slope, square in zip(self, (inputs, hidden.T @ wrong, wrong.sum(axis=0)), squares):
+            slopes.inputs[k][classes[firsts]] = np.add.reduceat(back[order], firsts)
+        for weights, slope, square in zip(self, slopes, squares):
             square += slope**2
             weights -= rate * slope / np.sqrt(square + 1e-8)
 
@@ -145,7 +175,7 @@ def _trained(batches: Iterator[pa.RecordBatch], network: Network, common: np.nda
         learned, waiting, kept = learned + len(words), [], 0
 
     for piece in _pieces(batches):
-        words, around, *_ = word_classes(piece["text"], common, len(network.bias))
+        words, around, *_ = word_classes(piece["text"], common, network.bias.size)
         waiting.append((around, words))
         kept += len(words)
         if kept >= CHUNK:
@@ -234,7 +264,7 @@ def score_words(docs: DataFrame, scorer: Scorer, id_column: str = "doc_id", text
     gets the part it would have if there were as many of them as known words.
     """
     network, common, totals, held, held_counts, counts, vocabulary = scorer
-    held_logs, group_logs, classes = np.log(held_counts), np.log(totals + 1), len(network.bias)
+    held_logs, group_logs, classes = np.log(held_counts), np.log(totals + 1), network.bias.size
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
