@@ -286,3 +286,5 @@ def test_addresses(spark):
     assert got[5] == ("bestcasino.net", "/play", None, "block") and got[6] == ("news.net", "/a/b", None, "allow")
     assert got[8] == ("x.org", "", None, "allow")
     assert UF.judge_addresses(rows.limit(0), rules).filter(F.lit(True)).count() == 0
+    clashing = UF.judge_addresses(rows.withColumn("host_score", F.lit("given")), rules).collect()
+    assert {(r.page_id, r.host_score, r.verdict) for r in clashing} == {(k, "given", v[3]) for k, v in got.items()}

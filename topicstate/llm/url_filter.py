@@ -134,11 +134,14 @@ def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]], url_colu
     def score(slots: pd.Series) -> pd.Series:
         return slots.map(lambda s: float(odds[s].sum()) if s is not None and len(s) else 0.0)
 
-    hosts = hosts.select("host", score(F.transform("words", slot)).alias("host_score"))
+    of_host = "host_score"
+    while of_host in pages.columns:
+        of_host += "_"
+    hosts = hosts.select("host", score(F.transform("words", slot)).alias(of_host))
     judged = pages.drop(*added).select("*", host.alias("host"), path.alias("path")).join(hosts, "host", "left")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     slots = F.transform(_tokens(F.col("path")), lambda t: slot(F.concat(F.lit("/"), t)))
-    judged = judged.withColumn("rule", rule).withColumn("block_score", F.lit(prior) + F.col("host_score") + score(slots))
+    judged = judged.withColumn("rule", rule).withColumn("block_score", F.lit(prior) + F.col(of_host) + score(slots))
     judged = judged.withColumn("verdict", F.coalesce(verdict, F.when(F.col("block_score") > 0, "block").otherwise("allow")))
     return judged.select(*(F.col(f"`{c}`") for c in pages.columns if c not in added), *added)
 
