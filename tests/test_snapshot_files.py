@@ -2,6 +2,7 @@
 the same lines stored in a table."""
 
 import bz2
+import functools
 import gzip
 import os
 import tempfile
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topicstate.plans import bundles, exports
+from topicstate.sources import snapshots
 from topicstate.sources.snapshots import read_snapshot_lines, warehouse_from_files
 from warehouse_builder import HEADER, Z0, Z1, Z2
 
@@ -53,6 +55,30 @@ def test_line_order_survives_split_files(spark):
     assert got == lines
 
 
+def test_one_scan_reads_all_files(spark):
+    """Names that need escaping, a file listed twice and an empty file; folders are refused."""
+    folder = tempfile.mkdtemp(prefix="snapshots-")
+    paths = [_write(folder, "draw é 1%20.csv", ["a", "b"]), _write(folder, "draw 2.csv.gz", ["c", "", "d"], gzip.open)]
+    paths += [f"file://{paths[0]}", os.path.join(folder, "none.csv")]
+    open(paths[-1], "w").close()
+    lines = read_snapshot_lines(spark, paths)
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted((r.file_id, r.line_no, r.line) for r in lines.collect()) == [
+        (0, 0, "a"), (0, 1, "b"), (1, 0, "c"), (1, 1, ""), (1, 2, "d"), (2, 0, "a"), (2, 1, "b")]
+    with pytest.raises(ValueError):
+        read_snapshot_lines(spark, [folder])
+
+
+def test_long_compressed_file_is_numbered_in_parts(spark, monkeypatch):
+    """Small buckets stand for a file too long for one task."""
+    monkeypatch.setattr(snapshots, "dense_index", functools.partial(snapshots.dense_index, bucket_rows=700))
+    folder = tempfile.mkdtemp(prefix="snapshots-")
+    lines = [f"line {i}" for i in range(5000)]
+    read = read_snapshot_lines(spark, [_write(folder, "long.csv.gz", lines, gzip.open)])
+    assert "_bucket" in read._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.line for r in read.orderBy("line_no").collect()] == lines
+
+
 def test_carriage_return_stays_in_its_line(spark):
     folder = tempfile.mkdtemp(prefix="snapshots-")
     path = _write(folder, "cr.csv", [HEADER, "0 NA 0 1 a 0\r", "0 NA 1 1 a 0"])

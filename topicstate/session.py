@@ -56,8 +56,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For single-machine runs only: give the session a fresh temporary
-    checkpoint folder when it has none, and return the folder in use."""
+    """The checkpoint folder in use.  A session on a single machine that has none
+    gets a fresh temporary one; on a cluster the folder must be set."""
+    if not spark.sparkContext.master.startswith("local"):
+        return checkpoint_dir(spark)
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="topicstate-ckpt-")

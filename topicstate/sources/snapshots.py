@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicstate.operators.ordering import dense_index
+from topicstate.operators.sizing import broadcast_bounded
 from topicstate.sources import storage
 from topicstate.sources.warehouse import StateWarehouse
 
@@ -48,16 +49,20 @@ def check_readable(path: str) -> None:
         raise ValueError(f"Spark skips files whose name starts with '_' or '.': {path}")
 
 
-def number_lines(scan: DataFrame, key: Column, name: str, files_bound: int | None = None) -> DataFrame:
-    """Lines of a text scan with ``line_no`` 0, 1, 2, ... in each file, named by ``key``.
+def placed_lines(scan: DataFrame, key: Column, name: str) -> DataFrame:
+    """Lines of a text scan with their file, named by ``key``, and their place in it.
 
     ``_at`` grows with the place in the file also where a compressed file is one
     single block, so that numbering a long file is split over tasks."""
     placed = scan.select(key.alias(name), F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
     in_task = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) / F.lit(float(1 << 33))
-    numbered = dense_index(placed.withColumn("_at", F.col("_block") + in_task), [name], ["_at", "_block", "_row"],
-                           "line_no", groups_bound=files_bound)
+    return placed.withColumn("_at", F.col("_block") + in_task)
+
+
+def number_lines(placed: DataFrame, name: str, files_bound: int | None = None) -> DataFrame:
+    """Placed lines with ``line_no`` 0, 1, 2, ... in each file."""
+    numbered = dense_index(placed, [name], ["_at", "_block", "_row"], "line_no", groups_bound=files_bound)
     return numbered.select(name, "line_no", "line")
 
 
@@ -93,28 +98,27 @@ def scan_stored_files(stored: DataFrame, folder: str) -> tuple[DataFrame, DataFr
     scan = spark.read.option("lineSep", "\n").text(folder)
     stored_id = F.regexp_extract("_metadata.file_name", r"^(-?\d+)", 1).cast("long")
     refused = stored.select("stored_id", "path", refusal(F.col("path")).alias("reason")).where("reason is not null")
-    return number_lines(scan, stored_id, "stored_id", placed), refused
+    return number_lines(placed_lines(scan, stored_id, "stored_id"), "stored_id", placed), refused
 
 
 def read_snapshot_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(file_id, line_no, line, received_at) for the files in ``paths``;
-    ``file_id`` is the 0-based position in the list."""
+    ``file_id`` is the 0-based position in the list.
+
+    One scan reads all files, each of them once.  A path listed twice gives its
+    lines twice.  Folders and patterns are refused: a snapshot is one file."""
     if not paths:
         raise ValueError("no snapshot files given")
-    parts = []
-    for file_id, path in enumerate(paths):
+    for path in paths:
         check_readable(path)
-        scan = spark.read.option("lineSep", "\n").text(path)
-        parts.append(scan.select(
-            F.lit(file_id).cast("long").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.col("value").alias("line")))
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
-    numbered = dense_index(lines, ["file_id"], ["_block", "_row"], "line_no", groups_bound=len(paths))
-    return numbered.select("file_id", "line_no", "line", F.lit(None).cast("timestamp").alias("received_at"))
+    listed, names = zip(*(storage.full_names(spark, path) for path in paths))
+    scan = spark.read.option("lineSep", "\n").text(list(dict(zip(names, paths)).values()))
+    other = set(listed) ^ set(scan.inputFiles())
+    if other:
+        raise ValueError(f"not single files: {sorted(other)[:5]}")
+    files = spark.createDataFrame(list(zip(names, range(len(paths)))), "_name string, file_id long")
+    placed = placed_lines(scan, F.col("_metadata.file_path"), "_name").join(broadcast_bounded(files, len(paths)), "_name")
+    return number_lines(placed, "file_id", len(paths)).withColumn("received_at", F.lit(None).cast("timestamp"))
 
 
 def warehouse_from_files(spark: SparkSession, paths: list[str], n_topics: int | None = None) -> StateWarehouse:

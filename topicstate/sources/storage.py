@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def full_names(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The full name of a file as a scan lists it, and as it reports it for its rows."""
+    fs, p = _path(spark, path)
+    full = fs.makeQualified(p)
+    return full.toUri().toString(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(full.toString()).toUri().toString()
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
