@@ -3,8 +3,9 @@
 Both steps replace links by links to the smallest known neighbour and keep the
 components as they are (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014).  When nothing changes, every node links to the smallest node of
-its component.  A hub's links are joined to one row per node, so Spark splits
-them over tasks; no component is ever gathered in one place.
+its component.  The smallest neighbours are written before they are joined: then
+both sides of the join come straight from a shuffle, and Spark splits the links of
+a hub over tasks.  No component is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from topicstate.llm.staging import Staging
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """The new links, and the written table that they read."""
     both = links.union(links.select("b", "a")).toDF("u", "v")
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-    return both.filter("v > u").join(low, "u").select(F.col("v").alias("a"), F.col("low").alias("b")).distinct()
+    low = staging.write(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")))
+    return both.filter("v > u").join(low, "u").select(F.col("v").alias("a"), F.col("low").alias("b")).distinct(), low
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -42,6 +44,7 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
         if now == before or now[0] == 0:
             break
         before, last = now, table
-        table = staging.write(_small_star(_large_star(table)))
-        staging.drop(last)
+        starred, low = _large_star(table, staging)
+        table = staging.write(_small_star(starred))
+        staging.drop(last, low)
     return table.toDF("node", "component").union(table.select("b", "b").distinct())

@@ -210,14 +210,35 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _keyed(docs: DataFrame, id_column: str, text_column: str, key: str) -> DataFrame:
+    """Add a ``key`` that tells rows apart which share an id but not their text.
+
+    It is the id itself, but for ids that come with several texts: there it is a
+    hash of both.  Among 10 billion rows, a million such hashes meet another
+    row's key with a probability of one in 2,000.
+    """
+    text = F.xxhash64(F.col(f"`{text_column}`"))
+    keyed = docs.withColumn(key, F.col(f"`{id_column}`").cast("long"))
+    shared = (keyed.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(text).alias("least"), F.max(text).alias("most"))
+              .filter("least != most").select(key, F.lit(True).alias(f"{key}s")))
+    if shared.isEmpty():
+        return keyed
+    return keyed.join(shared, key, "left").withColumn(key, F.when(F.col(f"{key}s"), F.xxhash64(key, text)).otherwise(F.col(key)))
+
+
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                             percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns as they are.
 
-    Of rows that repeat an id, one stays.  Rows without id stay.
+    Of rows that repeat an id and its text, one stays; different texts that share
+    an id are different documents.  Rows without id stay.
     """
-    dropped = near_duplicates(docs, id_column, text_column, words, percent).filter("not kept").select(id_column)
-    named = docs.filter(F.col(id_column).isNotNull()).join(dropped, id_column, "left_anti").dropDuplicates([id_column])
+    key = "_key"
+    while {key, f"{key}s"} & set(docs.columns):
+        key += "_"
+    keyed = _keyed(docs, id_column, text_column, key)
+    dropped = near_duplicates(keyed, key, text_column, words, percent).filter("not kept").select(key)
+    named = keyed.filter(F.col(key).isNotNull()).join(dropped, key, "left_anti").dropDuplicates([key])
     return named.select(docs.columns).union(docs.filter(F.col(id_column).isNull()))
 
 
