@@ -10,6 +10,7 @@ counted per window in overlapping bands of diagonals, and banded alignment.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,8 +24,9 @@ from topicstate.llm.word_hashes import random_words, text_bytes
 #: Bytes of a q-gram, of a window and between windows; edits allowed per byte; shared q-grams needed at least.
 #: A quote as long as a window begins at most half a step from one, which costs half the allowed edits.
 Q, WINDOW, STEP, EDITS, LEAST = 10, 100, 8, 0.08, 8
-#: Shorter benchmark texts are too common to prove a leak.
-SHORTEST = 40
+#: Benchmark texts with fewer bytes than the first are too common to prove a leak; those with fewer than the second
+#: are searched for as they are, as whole words.
+SHORTEST, EXACT = 20, 40
 #: Benchmark bytes that tasks search for at once; more take further passes.
 BLOCK = 2_000_000
 #: Rows of a batch handled at once.
@@ -78,7 +80,7 @@ def build_windows(items: list[tuple[int, str]]) -> Windows:
             texts += [data[s : s + WINDOW] for s in starts]
             owners += [item] * len(starts)
     sizes = np.array([len(t) for t in texts], np.int64)
-    edits = np.minimum((sizes * EDITS).astype(np.int64), (sizes - Q + 1 - LEAST) // Q)
+    edits = np.where(sizes < EXACT, 0, np.minimum((sizes * EDITS).astype(np.int64), (sizes - Q + 1 - LEAST) // Q))
     grams = np.concatenate([_grams(t) for t in texts] or [np.zeros(0, np.uint64)])
     counts = np.maximum(sizes - Q + 1, 0)
     window_of = np.repeat(np.arange(len(texts)), counts)
@@ -116,6 +118,11 @@ def _dense_places(found: np.ndarray, least: int) -> np.ndarray:
     return found[covered.cumsum()[:-1] > 0]
 
 
+def _holds_words(stretch: np.ndarray, words: np.ndarray) -> bool:
+    """Whether the words lie in the stretch, and not inside longer words."""
+    return re.search(rb"(?<![0-9a-z])%s(?![0-9a-z])" % re.escape(words.tobytes()), stretch.tobytes()) is not None
+
+
 def find_leaks(texts: pa.Array, windows: Windows) -> list[tuple[int, int, int, int]]:
     """Row, item, place in bytes and edits of each benchmark item found in the texts, the best window of each."""
     data, offsets = text_bytes(texts)
@@ -154,6 +161,8 @@ def find_leaks(texts: pa.Array, windows: Windows) -> list[tuple[int, int, int, i
             stretches = np.where(inside, data[np.clip(places, 0, len(data) - 1)], 0)
             edits = aligned_edits(np.stack([windows.texts[w] for w in own.tolist()]), stretches)
             for k in np.flatnonzero(edits <= windows.edits[own]).tolist():
+                if length < EXACT and not _holds_words(stretches[k], windows.texts[own[k]]):
+                    continue
                 row, item = int(rows[k]), int(windows.items[own[k]])
                 hit = (int(edits[k]), max(0, int(begins[k] + size - offsets[row])))
                 best[row, item] = min(hit, best.get((row, item), hit))
@@ -178,7 +187,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     A window of 100 bytes (or a whole shorter item) with up to 8 edits is a
     leak; capitals and the kind of white space don't count.  Items under 40
-    bytes, without id or without text are not searched for.  Null and empty
+    bytes must be there without edits, as whole words.  Items under 20 bytes,
+    without id or without text are not searched for.  Null and empty
     texts hold no leak; repeated rows are found as often.  Whole numbers serve
     as ids.
     """
