@@ -127,7 +127,7 @@ def _with_next(docs: DataFrame) -> DataFrame:
         return pd.Series([[r] if firsts[k] != i else [r, before[k]] for r, k, i in zip(own, at, falling)])
 
     rows = docs.select("*", F.posexplode(ranges_of("id")).alias("copy", "range"))
-    return rows.repartition(max(len(heads), 1), "range").sortWithinPartitions("range", "copy", F.desc("id"))
+    return rows.repartitionById(max(len(heads), 1), F.col("range")).sortWithinPartitions("range", "copy", F.desc("id"))
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
