@@ -92,6 +92,15 @@ def test_one_document_of_each_group_stays(spark, docs, empty):
     assert ND.without_near_duplicates(empty).count() == 0
 
 
+def test_different_texts_with_one_id_stay(spark):
+    one, other = prose(80), prose(80)
+    rows = [(1, one), (1, other), (1, other), (2, changed(one, 1)), (3, prose(80)), (3, None)]
+    kept = ND.without_near_duplicates(spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, _key string")).collect()
+    assert kept[0].asDict().keys() == {"doc_id", "text", "_key"}
+    texts = [(r.doc_id, r.text) for r in kept]
+    assert len(texts) == 4 and {(1, other), (3, None), rows[4]} <= set(texts) and ((1, one) in texts) != (rows[3] in texts)
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 180)] + [(7, 7), (None, 3), (100, 101)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Staging(spark, "test")).collect()
@@ -188,7 +197,7 @@ def test_training_order_reads_back(docs, texts, empty, tmp_path, monkeypatch):
     files = {int(p.split("shard=")[1].split("/")[0]): open(p, "rb").read() for p in glob.glob(f"{tmp_path}/out/shard=*/part*")}
     found = {}
     for r in rows:
-        record = files[r.shard][r.record * TO.STRIDE : (r.record + 1) * TO.STRIDE]
+        record = files[r.shard][r.record * TO.stride() : (r.record + 1) * TO.stride()]
         assert struct.unpack(">qIH", record[:14]) == (r.doc_id, r.part, r.n_tokens)
         found[r.doc_id, r.part] = record[14 : 14 + r.n_tokens]
     for i, text in texts.items():
@@ -197,6 +206,31 @@ def test_training_order_reads_back(docs, texts, empty, tmp_path, monkeypatch):
     assert TO.write_training_order(empty, f"{tmp_path}/none").count() == 0
 
 
+def test_token_ids_read_back(spark, docs, texts, tmp_path):
+    pieces = PE.encode_pieces(docs, PE.model_path(), ids_column="ids").select("doc_id", "ids").cache()
+    for width, kind in ((2, ">u2"), (4, ">u4")):
+        rows = TO.write_training_order(pieces, f"{tmp_path}/{width}", token_column="ids", id_bytes=width).collect()
+        files = {int(p.split("shard=")[1].split("/")[0]): open(p, "rb").read() for p in glob.glob(f"{tmp_path}/{width}/shard=*/part*")}
+        found = {i: [] for i in texts}
+        for r in sorted(rows, key=lambda r: (r.doc_id, r.part)):
+            record = files[r.shard][r.record * TO.stride(width) : (r.record + 1) * TO.stride(width)]
+            assert struct.unpack(">qIH", record[:14]) == (r.doc_id, r.part, r.n_tokens)
+            found[r.doc_id] += np.frombuffer(record[14 : 14 + r.n_tokens * width], kind).tolist()
+        assert found == {r.doc_id: r.ids for r in pieces.collect()}
+    odd = spark.createDataFrame([(1, None), (2, []), (3, [None, 7])], "doc_id long, ids array<long>")
+    assert [(r.doc_id, r.n_tokens) for r in TO.write_training_order(odd, f"{tmp_path}/odd", token_column="ids").collect()] == [(3, 2)]
+    with pytest.raises(Exception, match="don't fit into 2 bytes"):
+        TO.write_training_order(spark.createDataFrame([(1, [70_000])], odd.schema), f"{tmp_path}/wide", token_column="ids", id_bytes=2)
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(0, "Which sea is the saltiest"), (1, "the red fox")], "item_id long, text string")
+    rows = ["Tell me: which sea is the saltiest?", "which sea is the saltiest", "which sea is the saltiests", "which sea was the saltiest",
+            "a sandwhich sea is the saltiest", "the red fox", "one sandwhich sea is the saltiest, but which sea is the saltiest"]
+    found = BL.benchmark_leaks(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 0), (6, 0)]
+
+
 def test_benchmark_passages_are_found(spark, docs, empty):
     rng = random.Random(6)
     items = [prose(40, rng), prose(25, rng), "yes", None]

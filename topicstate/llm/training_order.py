@@ -1,6 +1,7 @@
-"""Write texts as fixed-size training sequences in a shuffled, resumable order.
+"""Write token ids or texts as fixed-size training sequences in a shuffled, resumable order.
 
-Texts are cut into sequences of up to 512 byte tokens.  A keyed Feistel network
+Each row's tokens are cut into sequences of up to 512.  Tokens are the ids of an
+array column, 2 or 4 bytes each, or else the bytes of a text.  A keyed Feistel network
 permutes the numbers of all possible sequences; walking its cycles keeps results
 inside a range that is no power of two.  So each sequence finds its place in the
 training order alone, without a sort of the whole.  Places are cut into ranges,
@@ -9,7 +10,7 @@ run from 0 without holes.
 
 A shard is one file of records of equal size in slot order, so a reader resumes
 at any slot by seeking.  A record holds the document id (8 bytes), the number of
-the sequence in its text (4), the count of its tokens (2), the tokens padded with
+the sequence in its row (4), the count of its tokens (2), the tokens padded with
 zeros, and a newline; numbers are big-endian.
 """
 
@@ -21,14 +22,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from topicstate.llm.staging import Staging
 from topicstate.llm.word_hashes import mix, text_bytes
 
-#: Tokens of a sequence, bytes of its record, and sequences of a shard, about.
-LENGTH, STRIDE, SHARD = 512, 8 + 4 + 2 + 512 + 1, 65_536
+#: Tokens of a sequence, and sequences of a shard, about.
+LENGTH, SHARD = 512, 65_536
 #: Each shard has its own task, up to this many; beyond, a task writes several, one after another.
 TASKS = 50_000
 #: Ids are told apart up to this range; beyond, some share their places and are ordered by id.
@@ -38,6 +41,11 @@ ROUNDS = 4
 PIECE, BATCH = 256, 4096
 
 
+def stride(width: int = 1) -> int:
+    """Bytes of a record whose tokens have ``width`` bytes each."""
+    return 8 + 4 + 2 + LENGTH * width + 1
+
+
 class Order(NamedTuple):
     """A permutation of the numbers below ``size``, and what makes a sequence's number."""
 
@@ -87,9 +95,9 @@ def _packed(places: np.ndarray, records: np.ndarray, width: int) -> pa.RecordBat
         names=["shard", "count", "block"])
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The records of all blocks, small blocks joined into batches."""
-    codec, line = pa.Codec("zstd"), 8 + STRIDE - 1
+    codec, line = pa.Codec("zstd"), 8 + stride(width) - 1
     waiting, held = [], 0
     for batch in batches:
         for shard, count, block in zip(*(batch[c] for c in ("shard", "count", "block"))):
@@ -99,7 +107,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting.append(pa.RecordBatch.from_arrays([pa.repeat(shard, number), pa.array(places), _binary(rows[:, 8:])],
                                                       names=["shard", "place", "record"]))
             held += number
-            if held >= BATCH:
+            if held * width >= BATCH:
                 yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
                 waiting, held = [], 0
     if waiting:
@@ -112,37 +120,54 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _records(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa.RecordBatch]:
+def _token_bytes(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists as big-endian bytes, and where each list begins and the last one ends."""
+    ids = lists.flatten().fill_null(0).to_numpy(zero_copy_only=False)
+    if len(ids) and not 0 <= ids.min() <= ids.max() < 1 << 8 * width:
+        raise ValueError(f"token ids from {ids.min()} to {ids.max()} don't fit into {width} bytes")
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+    return ids.astype(f">u{width}").view(np.uint8), np.concatenate(([0], sizes.cumsum() * width))
+
+
+def _records(batches: Iterator[pa.RecordBatch], order: Order, width: int) -> Iterator[pa.RecordBatch]:
+    full = LENGTH * width
     for batch in batches:
         for at in range(0, batch.num_rows, PIECE):
             piece = batch.slice(at, PIECE)
-            data, offsets = text_bytes(piece["text"])
+            data, offsets = text_bytes(piece["tokens"]) if width == 1 else _token_bytes(piece["tokens"], width)
             sizes = np.diff(offsets)
-            counts = -(-sizes // LENGTH)
+            counts = -(-sizes // full)
             rows = np.repeat(np.arange(piece.num_rows), counts)
             parts = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-            filled = np.minimum(sizes[rows] - parts * LENGTH, LENGTH)
-            records = np.zeros((len(rows), STRIDE - 1), np.uint8)
+            filled = np.minimum(sizes[rows] - parts * full, full)
+            records = np.zeros((len(rows), stride(width) - 1), np.uint8)
             ids = piece["id"].to_numpy()[rows]
-            for column, values in ((0, ids.astype(">i8")), (8, parts.astype(">u4")), (12, filled.astype(">u2"))):
+            for column, values in ((0, ids.astype(">i8")), (8, parts.astype(">u4")), (12, (filled // width).astype(">u2"))):
                 records[:, column : column + values.itemsize] = values.view(np.uint8).reshape(-1, values.itemsize)
-            for k, (begin, size) in enumerate(zip((offsets[rows] + parts * LENGTH).tolist(), filled.tolist())):
+            for k, (begin, size) in enumerate(zip((offsets[rows] + parts * full).tolist(), filled.tolist())):
                 records[k, 14 : 14 + size] = data[begin : begin + size]
             yield _packed(order.places(ids, parts), records, order.width)
 
 
-def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Write all texts below ``path`` and return one row per sequence, with its slot.
+def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: str = "doc_id", token_column: str = "text",
+                         id_bytes: int = 4) -> DataFrame:
+    """Write the tokens of all rows below ``path`` and return one row per sequence, with its slot.
+
+    ``token_column`` holds arrays of token ids, stored in ``id_bytes`` (2 or 4)
+    each, or texts, whose bytes are tokens.  Ids that need more bytes raise an
+    error; a null id is stored as 0.
 
     Writes ``path``/shard=N, one folder with one file each.  Returns the id,
-    ``part`` (0, 1, ... in the text), ``n_tokens``, ``slot`` (0, 1, ... over all),
+    ``part`` (0, 1, ... in the row), ``n_tokens``, ``slot`` (0, 1, ... over all),
     ``shard`` and ``record`` (0, 1, ... in the shard).  The same rows and ``key``
-    give the same order whatever the partitioning.  Null and empty texts have no
+    give the same order whatever the partitioning.  Nulls and empty values have no
     sequence.  A row without id is written with the lowest id of the table, and
     repeated rows are written as often.  ``path`` must not exist.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sizes = rows.select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(token_column).alias("tokens"))
+    arrays = isinstance(rows.schema["tokens"].dataType, ArrayType)
+    width, size = (id_bytes, F.size("tokens")) if arrays else (1, F.octet_length("tokens"))
+    sizes = rows.select("id", F.when(F.col("tokens").isNull(), 0).otherwise(size).alias("size"))
     count = F.ceil(F.col("size") / LENGTH).cast("int")
     low, high, longest, total = sizes.agg(
         *(F.coalesce(f, F.lit(0)) for f in (F.min("id"), F.max("id"), F.max(count), F.sum(count)))).first()
@@ -154,9 +179,10 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_column: st
         return pd.Series(order.places(ids.to_numpy(), parts.to_numpy()))
 
     named = F.coalesce("id", F.lit(low))
-    blocks = rows.select(named.alias("id"), "text").mapInArrow(
-        lambda batches: _records(batches, order), "shard int, count int, block binary")
-    (blocks.repartitionById(min(order.shards, TASKS), F.col("shard")).mapInArrow(_unpacked, "shard int, place long, record binary")
+    blocks = rows.select(named.alias("id"), "tokens").mapInArrow(
+        lambda batches: _records(batches, order, width), "shard int, count int, block binary")
+    (blocks.repartitionById(min(order.shards, TASKS), F.col("shard"))
+     .mapInArrow(lambda batches: _unpacked(batches, width), "shard int, place long, record binary")
      .sortWithinPartitions("shard", "place", "record")
      .select("shard", F.col("record").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\n").text(path))
