@@ -322,3 +322,14 @@ def test_addresses(spark):
     assert UF.judge_addresses(rows.limit(0), rules).filter(F.lit(True)).count() == 0
     clashing = UF.judge_addresses(rows.withColumn("host_score", F.lit("given")), rules).collect()
     assert {(r.page_id, r.host_score, r.verdict) for r in clashing} == {(k, "given", v[3]) for k, v in got.items()}
+
+
+def test_hosts_are_judged_by_what_their_pages_say(spark):
+    """No name holds a listed word; the last two hosts have no page text and weren't seen before."""
+    speech = "<title>lucky spin</title><script>'spam'</script><p>Poker, slots and the casino jackpot</p>"
+    news = "<title>daily news</title><p>The casino on the hill is closed</p>"
+    rows = [(f"http://luckyspin{k}.net/spin/{k}", speech) for k in range(20)] + [(f"http://dailynews{k}.net/story/{k}", news) for k in range(60)]
+    rows += [("http://spinlucky.net/spin", None), ("http://newsdaily.net/story", None)]
+    pages = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in UF.judge_addresses(pages, []).collect()}
+    assert got == {k: "block" if k < 20 or k == 80 else "allow" for k in range(82)}

@@ -4,8 +4,9 @@ Written rules decide first.  For all other addresses, names in the host that run
 words together ("cheappills") are split into the likeliest words (Viterbi search
 over word frequencies), and multinomial naive Bayes scores the words of host and
 path.  Word frequencies come from the titles of all pages.  Its examples are the
-pages themselves: a host with an unwanted word is an example to block, every
-other one to allow, so words that go along with unwanted ones count, too.
+pages themselves: hosts with an unwanted word in their name, and hosts most of whose
+pages speak of unwanted things, are examples to block, all others to allow.  So
+hosts are also blocked for words that no list holds.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from topicstate.llm.staging import Staging
 UNWANTED = ("ads", "adserver", "adult", "bet", "bets", "betting", "casino", "crack", "escort", "gambling", "jackpot", "keygen",
             "lottery", "malware", "payday", "phishing", "pills", "poker", "porn", "porno", "sex", "slots", "spam", "tracker",
             "viagra", "warez", "xxx")
-#: Longest word that splitting looks for, and how many occurrences an unwanted word counts beside those in titles.
-LONGEST, KNOWN = 20, 50
+#: Longest word that splitting looks for (no part of a host name is longer), how many occurrences an unwanted word
+#: counts beside those in titles, and how many different unwanted words make a page's text unwanted.
+LONGEST, KNOWN, SPOKEN = 63, 50, 2
 #: Counters of naive Bayes; tokens that share one are counted together.
 SLOTS = 1 << 16
 
@@ -96,12 +98,18 @@ def _tokens(text: Column) -> Column:
     return F.transform(runs, lambda t: F.regexp_replace(t, r"^\d+$", "0"))
 
 
+def speaks_of(html: Column, unwanted: Sequence[str]) -> Column:
+    """Whether the text of a page, markup and scripts left out, holds several of the unwanted words."""
+    text = F.regexp_replace(F.lower(F.coalesce(html, F.lit(""))), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    return F.size(F.array_intersect(F.split(text, r"[^\p{L}]+"), F.array(*map(F.lit, unwanted)))) >= SPOKEN
+
+
 def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: str = "url", html_column: str = "html",
                     unwanted: Sequence[str] = UNWANTED) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` (log odds to block) and ``verdict`` to each row.
 
     Addresses that are null or have no "://" have an empty host and path and are
-    judged by the prior alone.  With no unwanted host among the rows, only rules
+    judged by the prior alone.  With no host to block among the examples, only rules
     block.  Columns with these names are replaced, all others and all rows stay.
     """
     spark, staging = pages.sparkSession, Staging(pages.sparkSession, "addresses")
@@ -112,12 +120,15 @@ def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]], url_colu
     counts = (pages.select(F.explode(_tokens(title)).alias("word")).groupBy("word").count().union(known)
               .groupBy("word").agg(F.sum("count").alias("count")))
 
-    ways = staging.write(pages.select(host.alias("host"), _tokens(path).alias("path_tokens")).groupBy("host", "path_tokens").count())
-    hosts = ways.select("host").distinct().withColumn("names", _tokens(F.col("host")))
+    speaks = speaks_of(F.col(f"`{html_column}`"), unwanted).cast("long")
+    ways = staging.write(pages.select(host.alias("host"), _tokens(path).alias("path_tokens"), speaks.alias("speaks"))
+                         .groupBy("host", "path_tokens").agg(F.count(F.lit(1)).alias("count"), F.sum("speaks").alias("speaks")))
+    hosts = (ways.groupBy("host").agg((2 * F.sum("speaks") > F.sum("count")).alias("speaks"))
+             .withColumn("names", _tokens(F.col("host"))))
     names = split_names(hosts.select(F.explode("names").alias("name")).distinct(), counts)
-    hosts = (hosts.select("host", F.explode_outer("names").alias("name")).join(names, "name", "left")
-             .groupBy("host").agg(F.flatten(F.collect_list(F.coalesce("words", F.array().cast("array<string>")))).alias("words")))
-    hosts = staging.write(hosts.withColumn("bad", F.arrays_overlap("words", F.array(*map(F.lit, unwanted)))))
+    hosts = (hosts.select("host", "speaks", F.explode_outer("names").alias("name")).join(names, "name", "left")
+             .groupBy("host", "speaks").agg(F.flatten(F.collect_list(F.coalesce("words", F.array().cast("array<string>")))).alias("words")))
+    hosts = staging.write(hosts.withColumn("bad", F.col("speaks") | F.arrays_overlap("words", F.array(*map(F.lit, unwanted)))).drop("speaks"))
 
     slot = lambda t: F.pmod(F.xxhash64(t), F.lit(SLOTS)).cast("int")
     tokens = F.concat("words", F.transform("path_tokens", lambda t: F.concat(F.lit("/"), t)))
