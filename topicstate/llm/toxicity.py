@@ -167,8 +167,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, m
     share of all text.  At most ``most_toxic`` confirmed and ``most_any`` other
     texts are used, drawn by a hash of the id; with fewer all are.  The traits
     are the ``most_traits`` that set the confirmed texts apart best.  Labels
-    without id, value or document are left out; without a confirmed text every
-    text gets the smoothed share of toxic labels.
+    without id, value or document are left out; without a confirmed text, or a
+    trait that sets them apart, every text gets the smoothed share of toxic labels.
     """
     drawn = lambda rows, most: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     judged, found = labels.filter("doc_id is not null and toxic in (0, 1)").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -178,12 +178,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, m
     ids = confirmed.withColumn("toxic", F.lit(True)).union(others.withColumn("toxic", F.lit(False)))
     sample = Staging(docs.sparkSession, "toxicity").write(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("toxic", "text"))
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    same_for_all = ToxicityModel(float(np.log(prior / (1 - prior))), np.zeros(0, np.int64), np.zeros(0))
     if len(sizes) < 2:
-        return ToxicityModel(float(np.log(prior / (1 - prior))), np.zeros(0, np.int64), np.zeros(0))
+        return same_for_all
     share, usual = F.col("in_toxic") / sizes[True], (F.col("in_any") + 1) / sizes[False]
     telling = (_trait_counts(sample).filter((F.col("in_toxic") >= max(2, sizes[True] // 200)) & (share > 1.5 * usual))
                .orderBy(F.desc(share * F.log(share / usual)), "trait").limit(most_traits))
     traits = np.sort(np.array([r.trait for r in telling.select("trait").collect()], np.int64))
+    if not len(traits):
+        return same_for_all
     toxic, any_text = _trait_shares(sample, traits)
     weights = fit_risk(toxic * PER_CENT, any_text * PER_CENT, prior)
     return ToxicityModel(float(weights[-1]), traits, weights[:-1] * float(PER_CENT))
