@@ -110,3 +110,20 @@ def test_hourly_and_windowed_counts_cover_every_row(spark, folder):
     windowed = api.streaming_watermarked_topic_counts(spark, folder).toPandas()
     assert windowed.tokens.sum() > 0
     assert not windowed.duplicated(["window_start", "topic_id"]).any()
+
+
+def test_line_ingest_goes_on_after_batches_without_rows(spark, tmp_path):
+    """The first batch has only data lines, the second only valid ones and their header; made up for the test."""
+    line = lambda n, text: (1, n, text)
+    batches = [[line(1, "0 a 0 5 word 1")], [line(0, "#doc source pos typeindex type topic"), line(2, "0 a 1 6 other 0")],
+               [line(3, "0 a 2 6 other 0"), line(1, "0 a 0 5 word 1")]]
+    schema = "file_id long, line_no long, line string"
+    files = spark.createDataFrame([(1, 1, "none", "runs/r01/state.1")], "file_id long, run_id long, codec string, path string")
+    runs = spark.createDataFrame([(1, 2)], "run_id long, n_topics int")
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    _drop_files([spark.createDataFrame(b, schema) for b in batches], str(landing))
+    stream = landing_stream(spark, str(landing), spark.createDataFrame([], schema).schema, 1)
+    I.start_state_ingest(stream, files, runs, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted((r.line_no, r.type) for r in I.ingested_rows(spark, store).collect()) == [(1, "word"), (2, "other"), (3, "other")]
+    assert I.quarantined_lines(spark, store).count() == 0
