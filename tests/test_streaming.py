@@ -127,3 +127,13 @@ def test_line_ingest_goes_on_after_batches_without_rows(spark, tmp_path):
     I.start_state_ingest(stream, files, runs, store, str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted((r.line_no, r.type) for r in I.ingested_rows(spark, store).collect()) == [(1, "word"), (2, "other"), (3, "other")]
     assert I.quarantined_lines(spark, store).count() == 0
+
+
+def test_table_of_many_files_is_one_batch(spark, tmp_path):
+    """40 rows in 5 files, each row twice; made up for the test."""
+    rows = spark.range(80).selectExpr("1L file_id", "id % 40 line_no", "cast(id % 4 as int) topic", "timestamp'2026-05-01 10:00:00' loaded_at")
+    rows.repartition(5).write.parquet(str(tmp_path / "state_tokens.parquet"))
+    got = api.streaming_topic_counts(spark, str(tmp_path), store=str(tmp_path / "job"))
+    assert {r.topic_id: r.tokens for r in got.collect()} == {0: 10, 1: 10, 2: 10, 3: 10}
+    # a second batch without rows only moves the watermark
+    assert len([f for f in os.listdir(tmp_path / "job" / "store") if f.startswith("batch_id=")]) <= 2
