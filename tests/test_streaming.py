@@ -137,3 +137,13 @@ def test_table_of_many_files_is_one_batch(spark, tmp_path):
     assert {r.topic_id: r.tokens for r in got.collect()} == {0: 10, 1: 10, 2: 10, 3: 10}
     # a second batch without rows only moves the watermark
     assert len([f for f in os.listdir(tmp_path / "job" / "store") if f.startswith("batch_id=")]) <= 2
+
+
+def test_updates_store_only_changed_keys(spark, tmp_path):
+    """A dictionary of 50 token ids, one of which changes its spelling and one is new; made up for the test."""
+    sink = A.UpsertSink(str(tmp_path / "store"), ["token_id"])
+    sink(spark.range(50).selectExpr("id token_id", "'old' token"), 0)
+    sink(spark.createDataFrame([(7, None), (50, "new")], "token_id long, token string"), 1)
+    assert spark.read.parquet(str(tmp_path / "store" / "batch_id=1")).count() == 2
+    got = {r.token_id: r.token for r in A.latest(spark, str(tmp_path / "store"), ["token_id"]).collect()}
+    assert got == {i: "old" for i in range(50)} | {7: None, 50: "new"}
