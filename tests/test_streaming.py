@@ -147,3 +147,12 @@ def test_updates_store_only_changed_keys(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "store" / "batch_id=1")).count() == 2
     got = {r.token_id: r.token for r in A.latest(spark, str(tmp_path / "store"), ["token_id"]).collect()}
     assert got == {i: "old" for i in range(50)} | {7: None, 50: "new"}
+
+
+def test_windowed_counts_over_many_files_keep_rows_of_one_backlog(spark, tmp_path):
+    """The file read first has the newest rows; made up for the test."""
+    (tmp_path / "state_tokens.parquet").mkdir()
+    days = [spark.sql(f"select 1L file_id, {d}L line_no, 0 topic, timestamp'2026-05-0{d} 10:00:00' loaded_at") for d in (5, 4, 3, 2)]
+    _drop_files(days, str(tmp_path / "state_tokens.parquet"))
+    got = api.streaming_watermarked_topic_counts(spark, str(tmp_path))
+    assert sorted((r.window_start.day, r.tokens) for r in got.collect()) == [(2, 1), (3, 1), (4, 1), (5, 1)]
