@@ -156,3 +156,13 @@ def test_windowed_counts_over_many_files_keep_rows_of_one_backlog(spark, tmp_pat
     _drop_files(days, str(tmp_path / "state_tokens.parquet"))
     got = api.streaming_watermarked_topic_counts(spark, str(tmp_path))
     assert sorted((r.window_start.day, r.tokens) for r in got.collect()) == [(2, 1), (3, 1), (4, 1), (5, 1)]
+
+
+def test_hourly_counts_read_no_stored_keys_in_a_batch(spark, tmp_path):
+    """Later batches must not read the keys of earlier ones; the unreadable key file is made up for the test."""
+    sink = A.HourlyLoadSink(str(tmp_path / "store"))
+    folder = tmp_path / "store" / "keys" / "batch_id=0" / "file_id=1"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("not a table")
+    sink(spark.sql("select 1L file_id, 1L line_no, timestamp'2026-05-01 10:00:00' loaded_at"), 1)
+    assert (tmp_path / "store" / "keys" / "batch_id=1").is_dir()
