@@ -39,6 +39,7 @@ def run_convergence_report(wh: StateWarehouse) -> DataFrame:
 
     Draws that follow each other are alike, so they count as fewer,
     ``effective_draws``; ``error`` is the standard error of the mean that follows."""
+    wh = wh.staged("doc", "typeindex", "topic")
     shares = topic_sizes_per_file(wh).join(wh.files_broadcast(kept_draws(wh)), "file_id")
     topics = shares.groupBy("run_id", "topic_id", "first_file_id", "draws").agg(
         F.map_from_entries(F.collect_list(F.struct("draw", "share"))).alias("found"))
