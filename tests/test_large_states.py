@@ -1,10 +1,14 @@
 """What keeps time and memory of a task in bounds as snapshots grow."""
 
+import gzip
+from pathlib import Path
+
 import pytest
 
 from topicstate import api
 from topicstate.operators import vocabulary as V
 from topicstate.operators.sizing import distinct_by_key
+from topicstate.plans import exports
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -46,3 +50,16 @@ def test_states_are_worked_out_once(spark, folder, monkeypatch, query):
     monkeypatch.setattr(StateWarehouse, "state", lambda wh, *columns: calls.append(columns) or state(wh, *columns))
     getattr(api, query)(spark, folder)
     assert len(calls) == 1
+
+
+def test_snapshot_text_of_many_tasks_is_in_order(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "task_count", lambda rows: 13)
+    lines = exports.export_state_files(StateWarehouse(spark, folder), str(tmp_path)).orderBy("file_id", "line_index").collect()
+    want = {}
+    for r in lines:
+        want.setdefault(r.file_id, []).append(r.line)
+        assert r.line_index == len(want[r.file_id]) - 1
+    texts = {int(d.name.split("=")[1]): "".join(gzip.open(p, "rt", newline="\n").read() for p in sorted(d.glob("part-*.gz")))
+             for d in Path(tmp_path).glob("*/text/file_id=*")}
+    assert texts == {file_id: "\n".join(own) + "\n" for file_id, own in want.items()}
+    assert len(list(Path(tmp_path).glob("*/text/*/*.gz"))) > len(want)
