@@ -63,3 +63,7 @@ def test_snapshot_text_of_many_tasks_is_in_order(spark, folder, tmp_path, monkey
              for d in Path(tmp_path).glob("*/text/file_id=*")}
     assert texts == {file_id: "\n".join(own) + "\n" for file_id, own in want.items()}
     assert len(list(Path(tmp_path).glob("*/text/*/*.gz"))) > len(want)
+
+
+def test_phrases_work_out_stretches_once(spark, folder):
+    assert not [f for f in api.topic_phrases(spark, folder).inputFiles() if "state_tokens" in f or "state_lines" in f]

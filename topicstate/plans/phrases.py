@@ -4,6 +4,7 @@ The state is first reduced to different stretches, series of neighbouring tokens
 of one topic, with their counts; most are short and come again and again.  Two
 words can only join where their pair is frequent enough, so stretches are cut at
 all other places, and only what is left between the cuts is counted in full.
+Both tables are written once, as several steps read them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicstate.sources.tables import written_once
 from topicstate.sources.warehouse import StateWarehouse
 
 TOPIC = ["file_id", "topic_id"]
@@ -77,7 +79,8 @@ def topic_phrases(wh: StateWarehouse, min_score: float = 5.0) -> DataFrame:
     if min_score <= 0:
         raise ValueError(f"min_score must be above 0, got {min_score!r}")
     least = min_score**2 * (1 - 1e-9)  # a pair's score is at most the root of its count
-    parts = _parts_between_cuts(topic_stretches(wh), least)
+    stretches = written_once(topic_stretches(wh), "topic-stretches")
+    parts = written_once(_parts_between_cuts(stretches, least), "stretch-parts")
     total = parts.groupBy(*TOPIC).agg(F.sum(F.col("n") * F.size("ids")).alias("total"))
     starts = parts.select("*", F.explode(F.sequence(F.lit(1), F.size("ids"))).alias("start"))
     series = (starts.select("*", F.explode(F.expr("sequence(1, size(ids) - start + 1)")).alias("length"))
