@@ -3,12 +3,14 @@
 import gzip
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from topicstate import api
 from topicstate.operators import vocabulary as V
 from topicstate.operators.sizing import distinct_by_key
-from topicstate.plans import exports
+from topicstate.plans import exports, models
 from topicstate.sources.warehouse import StateWarehouse
 
 
@@ -67,3 +69,14 @@ def test_snapshot_text_of_many_tasks_is_in_order(spark, folder, tmp_path, monkey
 
 def test_phrases_work_out_stretches_once(spark, folder):
     assert not [f for f in api.topic_phrases(spark, folder).inputFiles() if "state_tokens" in f or "state_lines" in f]
+
+
+def test_kmeans_compares_documents_in_batches(spark):
+    """Each bundle has its own centres; of equally near ones the first counts."""
+    vectors = [(b, i, [i / 8, 1 - i / 8]) for b in (1, 2) for i in range(9)]
+    got = models.kmeans(spark.createDataFrame(vectors, "bundle_id long, document_id long, vec array<double>"), 2, iterations=0)
+    assert "ArrowEvalPython" in got._jdf.queryExecution().executedPlan().toString()
+    near = models._nearest_centre({1: {0: [0.0, 1.0], 1: [1.0, 0.0]}, 2: {0: [1.0, 0.0]}}).func
+    result = near(pd.Series([b for b, _, _ in vectors]), pd.Series([np.array(v) for _, _, v in vectors]))
+    assert result.cluster.tolist() == [0] * 5 + [1] * 4 + [0] * 9
+    assert np.allclose(result.distance[9:], [np.hypot(1 - i / 8, 1 - i / 8) for i in range(9)])
