@@ -1,6 +1,7 @@
 """What keeps time and memory of a task in bounds as snapshots grow."""
 
 import gzip
+import re
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,14 @@ def test_loaded_rows_are_dealt_by_line(spark, folder, monkeypatch, query):
     assert "RepartitionByExpression [file_id" in plan_of(getattr(api, query)(spark, folder))
 
 
+@pytest.mark.parametrize("query", ["document_token_counts", "document_token_weights"])
+def test_larger_tables_count_the_words_of_documents_in_more_tasks(spark, folder, monkeypatch, query):
+    for rows, tasks in ((5_000_000, 10), (50_000_000, 100)):
+        monkeypatch.setattr(StateWarehouse, "row_count", lambda wh, name: rows)
+        dealt = re.findall(r"RepartitionByExpression \[file_id[^,]*, document_id[^,]*, token_id[^]]*\], (\d+)", plan_of(getattr(api, query)(spark, folder)))
+        assert set(dealt) == {str(tasks)}
+
+
 def test_lines_are_split_once(spark, folder):
     assert plan_of(StateWarehouse(spark, folder).ingested).count("split(line") == 2  # headers and data lines
 
