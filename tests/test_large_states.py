@@ -35,7 +35,7 @@ def test_loaded_rows_are_dealt_by_line(spark, folder, monkeypatch, query):
     assert "RepartitionByExpression [file_id" in plan_of(getattr(api, query)(spark, folder))
 
 
-@pytest.mark.parametrize("query", ["document_token_counts", "document_token_weights"])
+@pytest.mark.parametrize("query", ["document_token_counts", "document_token_weights", "token_document_frequency"])
 def test_larger_tables_count_the_words_of_documents_in_more_tasks(spark, folder, monkeypatch, query):
     for rows, tasks in ((5_000_000, 10), (50_000_000, 100)):
         monkeypatch.setattr(StateWarehouse, "row_count", lambda wh, name: rows)
